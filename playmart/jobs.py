@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans import activity, quality, reports, star
+from playmart.plans import activity, checks, etl, quality, reports, star
+from playmart.session import scratch_location
 from playmart.sources import json_load, tables
+from playmart.warehouse import Warehouse
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,3 +169,79 @@ def late_arrivals_by_file_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.log_file_inventory(_parsed_log_lines(spark, data_dir))
+
+
+# Key and rule reports over star rows built from the staged tables
+def _star_rows(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    events, songs = _events(spark, data_dir), _songs(spark, data_dir)
+    return {"songplays": star.fact_songplays(events, songs, ids="dense"),
+            "users": star.dim_users(events), "songs": star.dim_songs(songs),
+            "artists": star.dim_artists(songs), "time": star.dim_time(events)}
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.constraint_violations(_star_rows(spark, data_dir))
+
+
+def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.duplicate_key_report(_star_rows(spark, data_dir))
+
+
+def orphan_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.orphan_key_report(_star_rows(spark, data_dir))
+
+
+# Loads and the batch job.  Each call writes to a new warehouse folder under the
+# session's shared checkpoint folder and returns what it stored.
+def raw_sources(spark: SparkSession, data_dir: str) -> etl.RawSources:
+    return etl.RawSources(
+        log_lines=tables.log_lines(spark, data_dir).select("file_path", "line_no", "line"),
+        manifest_paths=json_load.manifest_paths(tables.log_manifest(spark, data_dir)),
+        song_files=tables.song_files(spark, data_dir).select("file_path", "body"))
+
+
+def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    return Warehouse(spark, scratch_location(spark, purpose))
+
+
+def load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return etl.load_staging(_warehouse(spark, "load_staging_events"), raw_sources(spark, data_dir),
+                            "staging_events", quarantine=False)
+
+
+def load_staging_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return etl.load_staging(_warehouse(spark, "load_staging_songs"), raw_sources(spark, data_dir),
+                            "staging_songs", quarantine=False)
+
+
+def load_staging_events_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return etl.load_staging(_warehouse(spark, "load_staging_events_quarantine"),
+                            raw_sources(spark, data_dir), "staging_events", quarantine=True)
+
+
+def load_staging_songs_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return etl.load_staging(_warehouse(spark, "load_staging_songs_quarantine"),
+                            raw_sources(spark, data_dir), "staging_songs", quarantine=True)
+
+
+def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    result, _ = etl.run_etl(_warehouse(spark, "run_etl"), raw_sources(spark, data_dir))
+    return result
+
+
+def run_etl_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return etl.run_etl_quarantine(_warehouse(spark, "run_etl_quarantine"), raw_sources(spark, data_dir))
+
+
+def rerun_etl_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    return etl.rerun_etl_append(_warehouse(spark, "rerun_etl_append"), raw_sources(spark, data_dir))
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return etl.full_refresh(_warehouse(spark, "full_refresh"), raw_sources(spark, data_dir))
+
+
+def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    events, songs = _events(spark, data_dir), _songs(spark, data_dir)
+    return etl.run_reports(star.songplay_rows(events, songs), star.dim_artists(songs),
+                           star.dim_time(events), star.dim_users(events))

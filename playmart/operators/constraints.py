@@ -51,12 +51,14 @@ def violation_counts(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def guard(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """The same rows, but evaluating any row that breaks a rule raises and fails the job."""
+    """The same rows, guarded so that evaluating a row that breaks a rule fails the job.
+
+    The guard is a filter, so it runs on every row even when a later step
+    reads only some columns; a write of the guarded rows commits nothing.
+    """
     broken = first_broken_rule(spec)
-    first = df.columns[0]
     msg = F.concat(F.lit(f"refused write to {spec.name}: rule "), broken)
-    checked = F.when(broken.isNotNull(), F.raise_error(msg)).otherwise(F.col(first))
-    return df.select(checked.alias(first), *df.columns[1:])
+    return df.where(F.when(broken.isNotNull(), F.raise_error(msg)).otherwise(F.lit(True)))
 
 
 def split_rejects(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
