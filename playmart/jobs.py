@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans import activity, checks, etl, quality, reports, star
+from playmart.plans import activity, checks, etl, incremental, quality, reports, star
 from playmart.session import scratch_location
 from playmart.sources import json_load, tables
 from playmart.warehouse import Warehouse
@@ -245,3 +245,20 @@ def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     events, songs = _events(spark, data_dir), _songs(spark, data_dir)
     return etl.run_reports(star.songplay_rows(events, songs), star.dim_artists(songs),
                            star.dim_time(events), star.dim_users(events))
+
+
+# Incremental loads, each into a new folder under the shared checkpoint folder
+def incremental_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = raw_sources(spark, data_dir)
+    return incremental.load_log_files_monthly(spark, scratch_location(spark, "log_intake"),
+                                              src.log_lines, src.manifest_paths)
+
+
+def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incremental.load_songplays_monthly(_warehouse(spark, "incremental_fact_load"),
+                                              _events(spark, data_dir), _songs(spark, data_dir))
+
+
+def merge_users_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incremental.merge_users_monthly(spark, scratch_location(spark, "users_merge"),
+                                           _events(spark, data_dir))
