@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.plans import activity, checks, etl, incremental, quality, reports, star
 from playmart.session import scratch_location
 from playmart.sources import json_load, tables
+from playmart.streaming import pipelines
 from playmart.warehouse import Warehouse
 
 
@@ -262,3 +263,38 @@ def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_users_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.merge_users_monthly(spark, scratch_location(spark, "users_merge"),
                                            _events(spark, data_dir))
+
+
+# Streaming jobs: the table's files are the stream; sinks and checkpoints go to
+# a new folder under the shared checkpoint folder.
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    root = scratch_location(spark, purpose)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def stream_log_files_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = json_load.manifest_paths(tables.log_manifest(spark, data_dir))
+    out, ck = _stream_dirs(spark, "stream_log_files_to_staging")
+    return pipelines.run_log_ingest(spark, tables.stream_path(data_dir, tables.LOG_LINES), paths, out, ck)
+
+
+def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_songplays")
+    return pipelines.run_songplays(spark, tables.stream_path(data_dir, tables.LISTEN_LOG),
+                                   _songs(spark, data_dir), out, ck)
+
+
+def stream_evening_artist_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_evening_artist_counts")
+    return pipelines.run_evening_artist_counts(spark, tables.stream_path(data_dir, tables.LISTEN_LOG),
+                                               _songs(spark, data_dir), out, ck)
+
+
+def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_hourly_plays")
+    return pipelines.run_hourly_plays(spark, tables.stream_path(data_dir, tables.LISTEN_LOG), out, ck)
+
+
+def stream_dedup_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_dedup_log_records")
+    return pipelines.run_dedup_records(spark, tables.stream_path(data_dir, tables.LISTEN_LOG), out, ck)

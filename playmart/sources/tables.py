@@ -41,3 +41,15 @@ def song_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LOG_MANIFEST)
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """A path pattern for reading table ``name`` as a file stream.
+
+    The streaming file source needs a folder or a glob, not a single file.
+    Wrapping the last character of the table's name in a character class
+    makes a glob that matches exactly that name, whether it is one Parquet
+    file or a folder of them.
+    """
+    file = f"{name}.parquet"
+    return f"{data_dir.rstrip('/')}/{file[:-1]}[{file[-1]}]"
