@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans import activity, checks, etl, incremental, quality, reports, star
+from playmart.plans import activity, checks, etl, incremental, predictive, quality, reports, star
 from playmart.session import scratch_location
 from playmart.sources import json_load, tables
 from playmart.streaming import pipelines
@@ -298,3 +298,12 @@ def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = _stream_dirs(spark, "stream_dedup_log_records")
     return pipelines.run_dedup_records(spark, tables.stream_path(data_dir, tables.LISTEN_LOG), out, ck)
+
+
+# Learned reports
+def predict_level_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return predictive.predict_level_change(_events(spark, data_dir))
+
+
+def recommend_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return predictive.recommend_artists(_fact(spark, data_dir))
