@@ -38,10 +38,16 @@ def daily_active_listeners(events: DataFrame) -> DataFrame:
                        F.count(F.lit(1)).alias("events")))
 
 
-def approx_daily_listeners(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of identified listeners per day (standard error ``rsd``)."""
+def approx_daily_listeners(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HLL sketch estimate of identified listeners per day.
+
+    DataSketches HLL keeps small sets almost exactly and has a relative
+    standard error of about 1.04 / sqrt(2**lg_k) (0.8% at 14) beyond that;
+    sketches are small, built map-side and mergeable.
+    """
     return (events.groupBy(epoch_ms_to_date("ts").alias("activity_date"))
-                  .agg(F.approx_count_distinct(_identified(), rsd).cast("double").alias("listeners")))
+                  .agg(F.hll_sketch_estimate(F.hll_sketch_agg(_identified(), lg_k)).cast("double")
+                       .alias("listeners")))
 
 
 def top_listeners(events: DataFrame, k: int = 10) -> DataFrame:

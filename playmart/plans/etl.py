@@ -211,3 +211,19 @@ def run_reports(fact: DataFrame, artists: DataFrame, time: DataFrame, users: Dat
 def run_stored_reports(wh: Warehouse) -> DataFrame:
     """The two reports over the warehouse's stored tables (duplicates included, as SQL would)."""
     return run_reports(wh.read("songplays"), wh.read("artists"), wh.read("time"), wh.read("users"))
+
+
+def _run_reports_sql() -> str:
+    from playmart.plans.reports import PLAYS_BY_GENDER_LEVEL_SQL, TOP_EVENING_ARTISTS_SQL
+    return f"""
+SELECT 'top_evening_artists' AS report, CAST(row_number() OVER (ORDER BY songplays DESC, name ASC NULLS LAST)
+         AS INTEGER) AS position, name, CAST(NULL AS VARCHAR) AS gender, CAST(NULL AS VARCHAR) AS level, songplays
+FROM ({TOP_EVENING_ARTISTS_SQL})
+UNION ALL
+SELECT 'plays_by_gender_level', CAST(row_number() OVER (ORDER BY gender ASC NULLS LAST, level ASC NULLS LAST)
+         AS INTEGER), CAST(NULL AS VARCHAR), gender, level, songplays
+FROM ({PLAYS_BY_GENDER_LEVEL_SQL})
+"""
+
+
+RUN_REPORTS_SQL = _run_reports_sql()

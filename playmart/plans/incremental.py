@@ -112,6 +112,11 @@ def month_bounds(events: DataFrame) -> list[tuple[dt.datetime, dt.datetime]]:
     return out
 
 
+def _ntz(t: dt.datetime):
+    """A zone-less timestamp literal (built from text: a datetime literal would pass through the session zone)."""
+    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def _ms(t: dt.datetime) -> int:
     return int(t.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
 
@@ -120,7 +125,7 @@ def append_new_songplays(wh: Warehouse, batch_events: DataFrame, songs: DataFram
                          start: dt.datetime, end: dt.datetime) -> int:
     """Append the batch's fact rows (start_time in [start, end)) not already stored."""
     rows = star.songplay_rows(batch_events, songs)
-    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    lo, hi = _ntz(start), _ntz(end)
     stored = wh.read("songplays").where((F.col("start_time") >= lo) & (F.col("start_time") < hi))
     new = null_safe_anti_join(rows, stored, star.FACT_COLUMNS)
     top = wh.read("songplays").agg(F.max("songplay_id")).first()[0]

@@ -187,3 +187,18 @@ SELECT (SELECT count(*) FROM listen_log) AS rows,
        (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (ts), ts // 1000 AS sec FROM listen_log
                               WHERE page = 'NextSong')) AS distinct_plays_to_second
 """
+
+
+def _null_profile_sql() -> str:
+    parts = []
+    for table, spec in (("listen_log", STAGING_EVENTS), ("song_catalog", STAGING_SONGS)):
+        for f in spec.schema.fields:
+            empty = "''" if isinstance(f.dataType, T.StringType) else "0"
+            parts.append(f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, "
+                         f"count(*) FILTER (WHERE \"{f.name}\" IS NULL) AS nulls, "
+                         f"count(*) FILTER (WHERE \"{f.name}\" = {empty}) AS empties, "
+                         f"count(DISTINCT \"{f.name}\") AS distinct_values FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+STAGING_NULL_PROFILE_SQL = _null_profile_sql()

@@ -78,10 +78,10 @@ def artist_play_counts(fact: DataFrame) -> DataFrame:
         F.count_distinct("song_id").alias("songs"))
 
 
-def approx_artist_listeners(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct listeners per artist id (standard error ``rsd``)."""
+def approx_artist_listeners(fact: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HLL sketch estimate of distinct listeners per artist id (see ``approx_daily_listeners``)."""
     return fact.groupBy("artist_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("listeners"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("listeners"))
 
 
 def weekly_top_artists(fact: DataFrame, artists: DataFrame, k: int = 10) -> DataFrame:
