@@ -23,38 +23,31 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataF
 
 def value_runs(df: DataFrame, key: str, ts: str, tie: str, value: str,
                bucket_size: int = 3_600_000) -> DataFrame:
-    """Number the maximal runs of equal ``value`` in each key's rows ordered by (ts, tie).
-
-    Adds ``run_no`` (1-based, in order; NULL is a value of its own).  A key's
-    rows are never gathered into one task: rows are windowed per (key, time
-    bucket of ``bucket_size`` ts units), each bucket is summarised by its first
-    and last value and the number of runs starting inside it, and a small
-    window over those summaries per key carries the run count across buckets.
+    """Maximal runs of equal ``value`` in each key's rows ordered by (ts, tie); one row per run.
+
+    Returns key, ``run_no`` (1-based, in order), value, ``first_ts``,
+    ``last_ts`` and ``rows``; NULL is a value of its own.  A key's rows never
+    go through one task: rows are sorted per (key, time bucket of
+    ``bucket_size`` ts units) and collapsed into local runs in one pass; a
+    window over those few local runs per key then joins neighbours that
+    continue across bucket edges.  Only the local runs are shuffled by key.
     """
     b = F.floor(F.col(ts) / F.lit(bucket_size)).cast("long")
-    rows = df.withColumn("__b", b)
     w = Window.partitionBy(key, "__b").orderBy(F.col(ts), F.col(tie).asc_nulls_first())
-    rows = (rows.withColumn("__rn", F.row_number().over(w))
-                .withColumn("__inner_start",
-                            F.when((F.col("__rn") > 1) & ~F.lag(value).over(w).eqNullSafe(F.col(value)), 1)
-                             .otherwise(0)))
-    summary = rows.groupBy(key, "__b").agg(
-        F.min_by(F.struct(F.col(value).alias("v")), F.col("__rn")).alias("__first"),
-        F.max_by(F.struct(F.col(value).alias("v")), F.col("__rn")).alias("__last"),
-        F.sum("__inner_start").alias("__inner"))
-    per_key = Window.partitionBy(key).orderBy("__b")
-    prev_last = F.lag("__last").over(per_key)
-    summary = summary.withColumn(
-        "__head_start",
-        F.when(prev_last.isNull() | ~prev_last["v"].eqNullSafe(F.col("__first")["v"]), 1).otherwise(0))
-    summary = summary.withColumn(
-        "__before",
-        F.coalesce(F.sum(F.col("__head_start") + F.col("__inner")).over(
-            per_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    joined = rows.join(summary.select(key, "__b", "__head_start", "__before"), [key, "__b"])
-    start = F.when(F.col("__rn") == 1, F.col("__head_start")).otherwise(F.col("__inner_start"))
-    # Order by the row number already assigned: re-sorting on (ts, tie) could reorder tied rows.
-    in_bucket = Window.partitionBy(key, "__b").orderBy("__rn")
-    running = F.sum(start).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
-    out = joined.withColumn("run_no", (F.col("__before") + running).cast("int"))
-    return out.drop("__b", "__rn", "__inner_start", "__head_start", "__before")
+    first = F.row_number().over(w) == 1
+    starts = F.when(first | ~F.lag(value).over(w).eqNullSafe(F.col(value)), 1).otherwise(0)
+    rows = (df.select(*dict.fromkeys([key, ts, tie, value])).withColumn("__b", b)
+              .withColumn("__start", starts)
+              .withColumn("__local", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    local = rows.groupBy(key, "__b", "__local").agg(
+        F.max(F.struct(F.col(value).alias("v"))).alias("__v"),
+        F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"), F.count(F.lit(1)).alias("rows"))
+    per_key = Window.partitionBy(key).orderBy("__b", "__local")
+    prev = F.lag("__v").over(per_key)
+    local = local.withColumn("__s", F.when(prev.isNull() | ~prev["v"].eqNullSafe(F.col("__v")["v"]), 1)
+                                     .otherwise(0))
+    local = local.withColumn("run_no", F.sum("__s").over(per_key.rowsBetween(Window.unboundedPreceding, 0))
+                             .cast("int"))
+    return local.groupBy(key, "run_no").agg(
+        F.max("__v")["v"].alias(value), F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"), F.sum("rows").cast("long").alias("rows"))

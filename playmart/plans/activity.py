@@ -70,10 +70,8 @@ def user_level_history(events: DataFrame) -> DataFrame:
     """Runs of consecutive plays at one level per identified listener, in time order."""
     p = plays(events).where(_identified().isNotNull()).select("userId", "ts", "level")
     runs = value_runs(p, "userId", "ts", "level", "level")
-    return (runs.groupBy(F.col("userId").alias("user_id"), "run_no")
-                .agg(F.max(F.struct(F.col("level").alias("v")))["v"].alias("level"),
-                     F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
-                     F.count(F.lit(1)).alias("plays")))
+    return runs.select(F.col("userId").alias("user_id"), "run_no", "level", "first_ts", "last_ts",
+                       F.col("rows").alias("plays"))
 
 
 def first_and_last_play_per_user(events: DataFrame) -> DataFrame:
