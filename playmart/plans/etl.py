@@ -11,17 +11,16 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playmart.operators.constraints import split_rejects
+from playmart.operators.constraints import first_broken_rule
 from playmart.operators.keys import fast_ids
 from playmart.plans import star
 from playmart.schemas import APPEND_ORDER, SPECS, STAGING_EVENTS, STAGING_SONGS
 from playmart.sources import json_load
-from playmart.warehouse import Warehouse, stored_schema
+from playmart.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -35,8 +34,14 @@ class RawSources:
 
 
 STAGING_EXTRA = {"staging_events": ["file_path", "line_no"], "staging_songs": ["file_path"]}
-QUARANTINE_COLS = {"staging_events": ["file_path", "line_no", "line"],
-                   "staging_songs": ["file_path", "body"]}
+RAW_TEXT = {"staging_events": "line", "staging_songs": "body"}
+
+
+def _staging_rows(parsed: DataFrame, name: str) -> DataFrame:
+    """Parsed records as written: staging columns, lineage, and raw text kept only for failures."""
+    text = RAW_TEXT[name]
+    return parsed.select(*SPECS[name].columns, *STAGING_EXTRA[name],
+                         F.when(F.col("reason").isNotNull(), F.col(text)).alias(text), "reason")
 
 
 def parsed_sources(src: RawSources) -> dict[str, DataFrame]:
@@ -92,41 +97,32 @@ def run_etl(wh: Warehouse, src: RawSources) -> tuple[DataFrame, Exception | None
     return spark.createDataFrame(written, RESULT_SCHEMA), error
 
 
-def _append_split(wh: Warehouse, name: str, rows: DataFrame) -> tuple[int, int]:
-    """Append rows passing the table's rules and divert the rest to ``<name>_rejects``."""
-    spec = SPECS[name]
-    tagged = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good, bad = split_rejects(tagged, spec)
-        if name == "songplays":
-            good = _with_ids(wh, good.select(*star.FACT_COLUMNS))
-            bad = bad.select(F.lit(None).cast("long").alias("songplay_id"), *star.FACT_COLUMNS, "rule")
-        _, n_good = wh.append(name, good, validate=False)
-        _, n_bad = wh.append(f"{name}_rejects", bad, validate=False)
-    finally:
-        tagged.unpersist()
-    return n_good, n_bad
+def _star_rows_with_rules(wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Star rows tagged with the first rule they break; only passing song plays get ids."""
+    tagged = rows.withColumn("rule", first_broken_rule(SPECS[name]))
+    if name != "songplays":
+        return tagged
+    with_ids = fast_ids(tagged, "songplay_id", next_songplay_id(wh))
+    return with_ids.select(F.when(F.col("rule").isNull(), F.col("songplay_id")).alias("songplay_id"),
+                           *star.FACT_COLUMNS, "rule")
 
 
 def run_etl_quarantine(wh: Warehouse, src: RawSources) -> DataFrame:
-    """Job that never stops on bad data; one row per target with appended and rejected counts."""
+    """Job that never stops on bad data; one row per target with appended and rejected counts.
+
+    Each table is one write job: accepted rows and diverted ones (bad records,
+    rule-breaking rows) are written together, so nothing is computed twice.
+    """
     wh.require()
     out: list[tuple[str, int, int]] = []
     batches: dict[str, str] = {}
     for name, parsed in parsed_sources(src).items():
-        spec = SPECS[name]
-        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            loaded, bad = json_load.split_loaded(parsed, spec, STAGING_EXTRA[name], QUARANTINE_COLS[name])
-            batches[name], n_loaded = wh.append(name, loaded, validate=False)
-            _, n_bad = wh.append(f"{name}_quarantine", bad, validate=False)
-        finally:
-            parsed.unpersist()
+        batches[name], n_loaded, n_bad = wh.append_split(name, _staging_rows(parsed, name))
         out.append((name, n_loaded, n_bad))
     frames = _star_frames(wh.read_batch("staging_events", batches["staging_events"]),
                           wh.read_batch("staging_songs", batches["staging_songs"]))
     for name in APPEND_ORDER:
-        n_good, n_bad = _append_split(wh, name, frames[name])
+        _, n_good, n_bad = wh.append_split(name, _star_rows_with_rules(wh, name, frames[name]))
         out.append((name, n_good, n_bad))
     return wh.spark.createDataFrame(out, QUARANTINE_RESULT_SCHEMA)
 
@@ -171,13 +167,7 @@ def load_staging(wh: Warehouse, src: RawSources, name: str, quarantine: bool) ->
         except Exception as exc:
             raise json_load.LoadError(f"{name} load failed; nothing was written") from exc
         return wh.read_batch(name, batch).select(*spec.columns)
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        loaded, bad = json_load.split_loaded(parsed, spec, extra, QUARANTINE_COLS[name])
-        batch, _ = wh.append(name, loaded, validate=False)
-        wh.append(f"{name}_quarantine", bad, validate=False)
-    finally:
-        parsed.unpersist()
+    batch, _, _ = wh.append_split(name, _staging_rows(parsed, name))
     return wh.read_batch(name, batch)
 
 

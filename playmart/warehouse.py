@@ -3,11 +3,14 @@
 Layout under the warehouse root::
 
     _generations/                 pointer rows (seq, generation); the highest seq is current
-    <generation>/<table>/batch=<id>/part-*.parquet
+    <generation>/<table>/batch=<id>/accepted=<true|false>/part-*.parquet
 
 Every append writes its own ``batch=<id>`` folder in one Spark job, so a
 failed or refused write commits no files and the rows an append added can be
-counted from Parquet footers alone.  Resetting starts a new, empty
+counted from Parquet footers alone.  Rows a quarantining append diverts (bad
+records, rows breaking a rule) are written by the same job under
+``accepted=false``; they are read as the side tables ``<table>_quarantine``
+and ``<table>_rejects``.  Resetting starts a new, empty
 generation and points at it; the data of earlier generations is left in
 place for the storage's retention policy, so no job here deletes files.  A
 run that stops midway and is restarted from a reset therefore leaves the
@@ -50,19 +53,49 @@ QUARANTINE = {
 }
 
 
-def stored_schema(name: str) -> T.StructType:
-    """Schema of a stored table: its spec plus lineage columns, or a side table's schema."""
+# Columns only diverted rows carry: the raw text and why it could not load, or the broken rule.
+_SIDE = {
+    "staging_events": T.StructType([T.StructField("line", T.StringType()),
+                                    T.StructField("reason", T.StringType())]),
+    "staging_songs": T.StructType([T.StructField("body", T.StringType()),
+                                   T.StructField("reason", T.StringType())]),
+}
+_RULE = T.StructType([T.StructField("rule", T.StringType())])
+_PARTITIONS = T.StructType([T.StructField("accepted", T.BooleanType()),
+                            T.StructField("batch", T.StringType())])
+
+
+def _table_of(name: str) -> tuple[str, bool]:
+    """(stored table, accepted flag) behind a table or side-table name."""
+    for suffix in ("_quarantine", "_rejects"):
+        if name.endswith(suffix) and name[: -len(suffix)] in SPECS:
+            return name[: -len(suffix)], False
     if name in SPECS:
-        extra = LINEAGE.get(name, T.StructType([]))
-        return T.StructType(SPECS[name].schema.fields + extra.fields)
-    if name.endswith("_quarantine") and name[: -len("_quarantine")] in QUARANTINE:
-        return QUARANTINE[name[: -len("_quarantine")]]
-    if name.endswith("_rejects") and name[: -len("_rejects")] in SPECS:
-        base = SPECS[name[: -len("_rejects")]].schema
-        return T.StructType(base.fields + [T.StructField("rule", T.StringType())])
+        return name, True
     raise KeyError(f"unknown table {name!r}")
 
 
+def stored_schema(name: str) -> T.StructType:
+    """Columns of a table (spec plus lineage) or of a side table."""
+    base, accepted = _table_of(name)
+    if accepted:
+        extra = LINEAGE.get(base, T.StructType([]))
+        return T.StructType(SPECS[base].schema.fields + extra.fields)
+    if base in QUARANTINE:
+        return QUARANTINE[base]
+    return T.StructType(SPECS[base].schema.fields + _RULE.fields)
+
+
+def written_schema(base: str) -> T.StructType:
+    """Data columns written for a table: its columns plus the diverted rows' columns."""
+    side = _SIDE.get(base, _RULE)
+    return T.StructType(stored_schema(base).fields + side.fields)
+
+
+def _reason_column(base: str) -> str:
+    return "reason" if base in _SIDE else "rule"
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -95,14 +128,19 @@ class Warehouse:
 
     # -- lifecycle ------------------------------------------------------------
     def create_tables(self) -> str:
-        """Create the seven empty tables in a new generation, referenced tables first."""
+        """Create the seven tables, empty, in a new generation.
+
+        A generation's tables are defined by their specs: a table folder
+        appears with its first append, and a table without one reads as empty.
+        """
         generation = uuid.uuid4().hex[:16]
-        for spec in CREATE_ORDER:
-            self._write_batch(generation, spec.name, self.spark.createDataFrame([], stored_schema(spec.name)),
-                              "init", mode="errorifexists")
         self._point_to(generation)
         return generation
 
+    def tables(self) -> list[str]:
+        """Names of the tables in the current generation (none after a drop)."""
+        return [] if self.current() is None else [s.name for s in CREATE_ORDER]
+
     def drop_tables(self) -> None:
         """Forget every table; dropping when nothing exists is not an error."""
         if self.current() is not None:
@@ -117,38 +155,39 @@ class Warehouse:
         g = self.current()
         return g if g is not None else self.create_tables()
 
-    def exists(self, name: str) -> bool:
-        g = self.current()
-        if g is None:
-            return False
-        try:
-            self.spark.read.parquet(self.path(name, g)).limit(0).collect()
-            return True
-        except AnalysisException:
-            return False
-
     # -- reads and writes -----------------------------------------------------
     def path(self, name: str, generation: str | None = None) -> str:
         g = generation or self.current()
         if g is None:
             raise RuntimeError("the warehouse has no tables; create or reset it first")
-        return f"{self.root}/{g}/{name}"
+        return f"{self.root}/{g}/{_table_of(name)[0]}"
+
+    def _read_written(self, base: str, path: str) -> DataFrame:
+        schema = T.StructType(written_schema(base).fields + _PARTITIONS.fields)
+        return self.spark.read.schema(schema).parquet(path)
 
     def read(self, name: str) -> DataFrame:
-        """All rows of a table (empty if a side table was never written)."""
-        schema = stored_schema(name)
+        """All rows of a table or side table."""
+        base, accepted = _table_of(name)
         try:
-            df = self.spark.read.schema(schema).parquet(self.path(name))
+            df = self._read_written(base, self.path(base))
         except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        return df.select(*schema.names)
+            return self.spark.createDataFrame([], stored_schema(name))
+        return df.where(F.col("accepted") == F.lit(accepted)).select(*stored_schema(name).names)
 
     def read_batch(self, name: str, batch: str) -> DataFrame:
-        schema = stored_schema(name)
-        return self.spark.read.schema(schema).parquet(f"{self.path(name)}/batch={batch}").select(*schema.names)
+        base, accepted = _table_of(name)
+        df = self._read_written(base, f"{self.path(base)}/batch={batch}")
+        return df.where(F.col("accepted") == F.lit(accepted)).select(*stored_schema(name).names)
 
     def _write_batch(self, generation: str, name: str, df: DataFrame, batch: str, mode: str = "errorifexists") -> None:
-        df.write.mode(mode).parquet(f"{self.root}/{generation}/{name}/batch={batch}")
+        df.write.mode(mode).partitionBy("accepted").parquet(f"{self.root}/{generation}/{name}/batch={batch}")
+
+    def _batch_counts(self, base: str, batch: str) -> tuple[int, int]:
+        """(accepted, diverted) rows of one batch, from partition values and Parquet footers."""
+        counts = dict(self._read_written(base, f"{self.path(base)}/batch={batch}")
+                      .groupBy("accepted").count().collect())
+        return int(counts.get(True, 0)), int(counts.get(False, 0))
 
     def append(self, name: str, df: DataFrame, validate: bool = True) -> tuple[str, int]:
         """Append rows bound by position to the table's columns; returns (batch id, rows added).
@@ -156,16 +195,35 @@ class Warehouse:
         With ``validate``, a row breaking a not-null or width rule fails the
         write job and nothing is added.
         """
-        schema = stored_schema(name)
+        base, _ = _table_of(name)
+        schema = stored_schema(base)
         if len(df.columns) != len(schema.names):
             raise ValueError(f"{name} takes {len(schema.names)} columns, got {len(df.columns)}")
         bound = df.toDF(*schema.names).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        if validate and name in SPECS:
-            bound = guard(bound, _spec_with_lineage(SPECS[name], schema))
+        if validate:
+            bound = guard(bound, _spec_with_lineage(SPECS[base], schema))
+        side = _SIDE.get(base, _RULE)
+        rows = bound.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in side.fields],
+                            F.lit(True).alias("accepted"))
+        batch = uuid.uuid4().hex[:16]
+        self._write_batch(self.require(), base, rows, batch)
+        return batch, self._batch_counts(base, batch)[0]
+
+    def append_split(self, name: str, df: DataFrame) -> tuple[str, int, int]:
+        """Append rows in one job, diverting those whose reason (or rule) column is set.
+
+        ``df`` has the table's columns followed by the diverted rows' columns
+        (``line``/``body`` and ``reason`` for staging tables, ``rule`` for star
+        tables).  Returns (batch id, rows appended, rows diverted).
+        """
+        base, _ = _table_of(name)
+        schema = written_schema(base)
+        bound = df.toDF(*schema.names).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        rows = bound.withColumn("accepted", F.col(_reason_column(base)).isNull())
         batch = uuid.uuid4().hex[:16]
-        generation = self.require()
-        self._write_batch(generation, name, bound, batch)
-        return batch, self.read_batch(name, batch).count()
+        self._write_batch(self.require(), base, rows, batch)
+        good, bad = self._batch_counts(base, batch)
+        return batch, good, bad
 
     def count(self, name: str) -> int:
         return self.read(name).count()
