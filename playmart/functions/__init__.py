@@ -2,7 +2,6 @@
 from playmart.functions.time import (
     day_of_week,
     epoch_ms_to_date,
-    epoch_ms_to_second,
     epoch_ms_to_timestamp,
     floor_seconds,
     time_parts,
@@ -11,7 +10,7 @@ from playmart.functions.time import (
 from playmart.functions.json import json_path_key, json_value, quote_bare_numbers
 
 __all__ = [
-    "day_of_week", "epoch_ms_to_date", "epoch_ms_to_second", "epoch_ms_to_timestamp",
+    "day_of_week", "epoch_ms_to_date", "epoch_ms_to_timestamp",
     "floor_seconds", "time_parts", "weekday_flag", "json_path_key", "json_value",
     "quote_bare_numbers",
 ]

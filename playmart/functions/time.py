@@ -27,10 +27,6 @@ def epoch_ms_to_timestamp(ts_ms: Column | str) -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), floor_seconds(ts_ms))
 
 
-# The survey-style name for the same expression.
-epoch_ms_to_second = epoch_ms_to_timestamp
-
-
 def epoch_ms_to_date(ts_ms: Column | str) -> Column:
     """UTC calendar date of an epoch-millisecond time."""
     return epoch_ms_to_timestamp(ts_ms).cast("date")

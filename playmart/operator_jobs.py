@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from playmart import jobs
 from playmart.functions.json import json_value
 from playmart.functions.time import day_of_week, epoch_ms_to_timestamp, time_parts
-from playmart.operators import constraints, joins, topk, windows
-from playmart.plans import checks, etl, reports, star
-from playmart.schemas import SPECS, STAR_TABLES
+from playmart.operators import joins, topk, windows
+from playmart.plans import checks, reports, star
 from playmart.sources import json_load, tables
 
 _events, _songs, _fact = jobs._events, jobs._songs, jobs._fact

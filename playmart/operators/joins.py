@@ -9,7 +9,6 @@ split at run time by the adaptive skew-join rule.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def match_songs(plays: DataFrame, songs: DataFrame,
@@ -48,15 +47,3 @@ def null_safe_anti_join(left: DataFrame, right: DataFrame, cols: list[str]) -> D
         e = left[c].eqNullSafe(r[c])
         cond = e if cond is None else cond & e
     return left.join(r, cond, "left_anti")
-
-
-def exists_flag(df: DataFrame, other: DataFrame, pairs: list[tuple[str, str]], name: str) -> DataFrame:
-    """Add a boolean column telling whether some row of ``other`` matches on the key pairs."""
-    keys = other.select(*[F.col(o).alias(f"__k{i}") for i, (_, o) in enumerate(pairs)]).distinct()
-    keys = keys.withColumn(name, F.lit(True))
-    cond = None
-    for i, (left, _) in enumerate(pairs):
-        c = df[left] == keys[f"__k{i}"]
-        cond = c if cond is None else cond & c
-    out = df.join(keys, cond, "left")
-    return out.select(*[df[c] for c in df.columns], F.coalesce(keys[name], F.lit(False)).alias(name))

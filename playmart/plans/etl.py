@@ -11,14 +11,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.operators.constraints import first_broken_rule
 from playmart.operators.keys import fast_ids
 from playmart.plans import star
-from playmart.schemas import APPEND_ORDER, SPECS, STAGING_EVENTS, STAGING_SONGS
+from playmart.schemas import APPEND_ORDER, SPECS
 from playmart.sources import json_load
 from playmart.warehouse import Warehouse
 

@@ -20,7 +20,7 @@ loads, else the first rule it broke.
 """
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,10 +49,6 @@ def manifest_paths(manifest: DataFrame) -> list[str]:
     return [r["json_path"] for r in rows]
 
 
-def _text_of(df: DataFrame, text_col: str) -> Column:
-    return F.col(text_col)
-
-
 def parse_records(df: DataFrame, text_col: str, keys: list[str], spec: TableSpec) -> DataFrame:
     """Add the spec's typed columns and ``reason`` to every row of ``df``.
 
@@ -61,7 +57,7 @@ def parse_records(df: DataFrame, text_col: str, keys: list[str], spec: TableSpec
     if len(keys) != len(spec.columns):
         raise LoadError(f"{len(keys)} keys for {len(spec.columns)} columns of {spec.name}")
     unique = list(dict.fromkeys(keys))
-    text = _text_of(df, text_col)
+    text = F.col(text_col)
     schema = T.StructType([T.StructField(k, T.StringType()) for k in unique]
                           + [T.StructField(_CORRUPT, T.StringType())])
     parsed = F.from_json(quote_bare_numbers(text, unique), schema,
@@ -117,19 +113,6 @@ def fail_on_bad_records(parsed: DataFrame, where: list[str]) -> DataFrame:
     return parsed.where(F.when(F.col("reason").isNotNull(), F.raise_error(msg)).otherwise(F.lit(True)))
 
 
-def load_strict(parsed: DataFrame, spec: TableSpec, where: list[str]) -> DataFrame:
-    """Typed staging rows; any bad record fails the job that evaluates them."""
-    return fail_on_bad_records(parsed, where).select(*spec.columns)
-
-
-def split_loaded(parsed: DataFrame, spec: TableSpec, extra: list[str],
-                 quarantine_cols: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(loaded rows: staging columns plus ``extra``, quarantined rows with ``reason``)."""
-    loaded = parsed.where(F.col("reason").isNull()).select(*spec.columns, *extra)
-    bad = parsed.where(F.col("reason").isNotNull()).select(*quarantine_cols, "reason")
-    return loaded, bad
-
-
 def read_json_lines(spark, prefix: str) -> DataFrame:
     """Lines of every file under a storage prefix, at any depth, with path and 1-based line number.
 

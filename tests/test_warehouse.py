@@ -96,3 +96,17 @@ def test_full_refresh_is_repeatable(spark, scratch):
     etl.run_etl_quarantine(wh, src)  # a later partial run, then a restart
     again = {r["table_name"]: r["row_count"] for r in etl.full_refresh(wh, src).collect()}
     assert first == again and first["songplays"] == 1
+
+
+def test_stored_reports_multiply_after_a_second_run(spark, scratch):
+    """Appending twice duplicates artist and time rows, so evening counts grow 8x and gender counts 4x."""
+    wh = Warehouse(spark, scratch)
+    lines = [_line(artist="A", song="T", ts=ms("2024-01-01 20:00:00")),
+             _line(artist="A", song="T", ts=ms("2024-01-01 21:00:00"), userId="2", gender="M")]
+    src = _sources(spark, lines, [_song()])
+    etl.run_etl_quarantine(wh, src)
+    once = {r["report"] + str(r["position"]): r["songplays"] for r in etl.run_stored_reports(wh).collect()}
+    etl.run_etl_quarantine(wh, src)
+    twice = {r["report"] + str(r["position"]): r["songplays"] for r in etl.run_stored_reports(wh).collect()}
+    assert once == {"top_evening_artists1": 2, "plays_by_gender_level1": 1, "plays_by_gender_level2": 1}
+    assert twice == {"top_evening_artists1": 16, "plays_by_gender_level1": 4, "plays_by_gender_level2": 4}
