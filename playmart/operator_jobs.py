@@ -129,9 +129,10 @@ def _play_order():
 
 
 def window_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's plays numbered newest first (rank 1 is the latest)."""
+    """Each user's plays numbered newest first (rank 1 is the latest), bucketed by hour of ts."""
     p = star.plays(_events(spark, data_dir)).where(F.col("userId").isNotNull())
-    return windows.number_rows(p, ["userId"], _play_order(), "rank")
+    hour = F.floor(F.col("ts") / F.lit(3_600_000))
+    return windows.number_rows(p, ["userId"], _play_order(), "rank", bucket=hour, descending=True)
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:

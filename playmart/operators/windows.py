@@ -10,9 +10,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_rows(df: DataFrame, partition: list[str], order: list[Column], name: str = "rank") -> DataFrame:
-    """Number rows 1, 2, ... within each partition in the given order."""
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*partition).orderBy(*order)))
+def number_rows(df: DataFrame, partition: list[str], order: list[Column], name: str = "rank",
+                bucket: Column | None = None, descending: bool = False) -> DataFrame:
+    """Number rows 1, 2, ... within each partition in the given order.
+
+    With ``bucket`` (an integer expression that never decreases along
+    ``order``, or never increases when ``descending``), rows are numbered per
+    (partition, bucket) and each bucket adds the number of rows in the
+    partition's earlier buckets, taken from a small table of bucket counts.
+    A partition holding a large share of all rows is then spread over many
+    tasks instead of one.
+    """
+    if bucket is None:
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(*partition).orderBy(*order)))
+    rows = df.withColumn("__bk", bucket)
+    local = rows.withColumn("__local", F.row_number().over(
+        Window.partitionBy(*partition, "__bk").orderBy(*order)))
+    counts = rows.groupBy(*partition, "__bk").agg(F.count(F.lit(1)).alias("__n"))
+    bucket_order = F.col("__bk").desc() if descending else F.col("__bk").asc()
+    before = Window.partitionBy(*partition).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*partition, "__bk", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    keys = [*partition, "__bk"]
+    cond = None
+    for k in keys:
+        c = local[k].eqNullSafe(offsets[k])
+        cond = c if cond is None else cond & c
+    out = local.join(offsets, cond).select(
+        *[local[c] for c in df.columns], (offsets["__off"] + local["__local"]).cast("int").alias(name))
+    return out
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:

@@ -56,8 +56,7 @@ def _star_frames(events: DataFrame, songs: DataFrame) -> dict[str, DataFrame]:
 
 
 def next_songplay_id(wh: Warehouse) -> int:
-    top = wh.read("songplays").agg(F.max("songplay_id")).first()[0]
-    return 0 if top is None else int(top) + 1
+    return wh.next_songplay_id()
 
 
 def _with_ids(wh: Warehouse, rows: DataFrame) -> DataFrame:

@@ -128,8 +128,7 @@ def append_new_songplays(wh: Warehouse, batch_events: DataFrame, songs: DataFram
     lo, hi = _ntz(start), _ntz(end)
     stored = wh.read("songplays").where((F.col("start_time") >= lo) & (F.col("start_time") < hi))
     new = null_safe_anti_join(rows, stored, star.FACT_COLUMNS)
-    top = wh.read("songplays").agg(F.max("songplay_id")).first()[0]
-    _, n = wh.append("songplays", fast_ids(new, "songplay_id", 0 if top is None else top + 1), validate=False)
+    _, n = wh.append("songplays", fast_ids(new, "songplay_id", wh.next_songplay_id()), validate=False)
     return n
 
 

@@ -29,10 +29,12 @@ def spread(df: DataFrame) -> DataFrame:
     parsing dominates, are redistributed round robin in that case; a scan
     with enough partitions (any large table) is left as is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as planned
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 def listen_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,9 @@ _SIDE = {
 _RULE = T.StructType([T.StructField("rule", T.StringType())])
 _PARTITIONS = T.StructType([T.StructField("accepted", T.BooleanType()),
                             T.StructField("batch", T.StringType())])
+# Ledger of song-play id batches: a row with max_id NULL before a batch is written, one with
+# its largest id after.
+_ID_LEDGER = T.StructType([T.StructField("batch", T.StringType()), T.StructField("max_id", T.LongType())])
 
 
 def _table_of(name: str) -> tuple[str, bool]:
@@ -183,6 +186,45 @@ class Warehouse:
     def _write_batch(self, generation: str, name: str, df: DataFrame, batch: str, mode: str = "errorifexists") -> None:
         df.write.mode(mode).partitionBy("accepted").parquet(f"{self.root}/{generation}/{name}/batch={batch}")
 
+    # -- song-play ids ----------------------------------------------------------
+    def _ledger_path(self) -> str:
+        return f"{self.root}/{self.require()}/_songplay_ids"
+
+    def _ledger_note(self, batch: str, max_id) -> None:
+        row = self.spark.createDataFrame([(batch, max_id)], _ID_LEDGER)
+        row.coalesce(1).write.mode("append").parquet(self._ledger_path())
+
+    def next_songplay_id(self) -> int:
+        """One above the largest stored song-play id, without scanning the whole table.
+
+        The ledger holds each batch's largest id.  A batch noted as pending but
+        never completed (a stop between the data commit and the ledger note)
+        is scanned on its own; a batch whose write failed has no folder.
+        """
+        try:
+            ledger = self.spark.read.schema(_ID_LEDGER).parquet(self._ledger_path())
+        except AnalysisException:
+            return 0
+        per_batch = ledger.groupBy("batch").agg(F.max("max_id").alias("max_id")).collect()
+        tops = [r["max_id"] for r in per_batch if r["max_id"] is not None]
+        pending = [r["batch"] for r in per_batch if r["max_id"] is None]
+        for batch in pending:
+            try:
+                top = self._read_written("songplays", f"{self.path('songplays')}/batch={batch}").agg(
+                    F.max("songplay_id")).first()[0]
+            except AnalysisException:
+                top = None
+            if top is not None:
+                tops.append(top)
+        return max(tops) + 1 if tops else 0
+
+    def _write_ids_batch(self, rows: DataFrame, batch: str) -> None:
+        self._ledger_note(batch, None)
+        self._write_batch(self.require(), "songplays", rows, batch)
+        top = self._read_written("songplays", f"{self.path('songplays')}/batch={batch}").agg(
+            F.max("songplay_id")).first()[0]
+        self._ledger_note(batch, top)
+
     def _batch_counts(self, base: str, batch: str) -> tuple[int, int]:
         """(accepted, diverted) rows of one batch, from partition values and Parquet footers."""
         counts = dict(self._read_written(base, f"{self.path(base)}/batch={batch}")
@@ -206,7 +248,7 @@ class Warehouse:
         rows = bound.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in side.fields],
                             F.lit(True).alias("accepted"))
         batch = uuid.uuid4().hex[:16]
-        self._write_batch(self.require(), base, rows, batch)
+        self._write(base, rows, batch)
         return batch, self._batch_counts(base, batch)[0]
 
     def append_split(self, name: str, df: DataFrame) -> tuple[str, int, int]:
@@ -221,10 +263,16 @@ class Warehouse:
         bound = df.toDF(*schema.names).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         rows = bound.withColumn("accepted", F.col(_reason_column(base)).isNull())
         batch = uuid.uuid4().hex[:16]
-        self._write_batch(self.require(), base, rows, batch)
+        self._write(base, rows, batch)
         good, bad = self._batch_counts(base, batch)
         return batch, good, bad
 
+    def _write(self, base: str, rows: DataFrame, batch: str) -> None:
+        if base == "songplays":
+            self._write_ids_batch(rows, batch)
+        else:
+            self._write_batch(self.require(), base, rows, batch)
+
     def count(self, name: str) -> int:
         return self.read(name).count()
 

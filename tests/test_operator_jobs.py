@@ -56,3 +56,12 @@ def test_json_path_extract_agrees_with_loader_on_text_columns(spark, sf001):
 def test_top_k_is_the_head_of_group_count(spark, sf001):
     full = rows_of(oj.group_count(spark, sf001).orderBy(F.col("songplays").desc(), F.col("name")))
     assert rows_of(oj.top_k(spark, sf001)) == full[:10]
+
+
+def test_bucketed_numbering_equals_plain_numbering(spark, sf001):
+    from playmart.operators.windows import number_rows
+    p = star.plays(jobs._events(spark, sf001)).where(F.col("userId").isNotNull())
+    order = oj._play_order()
+    plain = number_rows(p, ["userId"], order, "rank")
+    bucketed = number_rows(p, ["userId"], order, "rank", bucket=F.floor(F.col("ts") / 3_600_000), descending=True)
+    assert sorted(rows_of(plain), key=repr) == sorted(rows_of(bucketed), key=repr)

@@ -110,3 +110,19 @@ def test_stored_reports_multiply_after_a_second_run(spark, scratch):
     twice = {r["report"] + str(r["position"]): r["songplays"] for r in etl.run_stored_reports(wh).collect()}
     assert once == {"top_evening_artists1": 2, "plays_by_gender_level1": 1, "plays_by_gender_level2": 1}
     assert twice == {"top_evening_artists1": 16, "plays_by_gender_level1": 4, "plays_by_gender_level2": 4}
+
+
+def test_ids_continue_after_a_stop_before_the_ledger_note(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.reset()
+    fact = spark.createDataFrame([(5, None, "1", "free", "S", "A", 1, "L", "U")],
+                                 "a bigint, b timestamp_ntz, c string, d string, e string, f string, g int, h string, i string")
+    wh.append("songplays", fact, validate=False)
+    assert wh.next_songplay_id() == 6
+    # A batch whose data committed but whose ledger note never came: only its folder is scanned.
+    wh._ledger_note("lost", None)
+    wh._write_batch(wh.current(), "songplays", wh.read("songplays").withColumn("songplay_id", F.lit(41).cast("long"))
+                    .select("*", F.lit(None).cast("string").alias("rule"), F.lit(True).alias("accepted")), "lost")
+    assert wh.next_songplay_id() == 42
+    wh._ledger_note("failed", None)  # a write that failed leaves no folder
+    assert wh.next_songplay_id() == 42
