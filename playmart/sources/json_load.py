@@ -121,8 +121,8 @@ def read_json_lines(spark, prefix: str) -> DataFrame:
     Spark's JSON-lines reader does.  Spark skips names starting with ``_`` or
     ``.`` even when listing recursively.
     """
-    raw = (spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")
-           .text(prefix).select(F.col("_metadata.file_path").alias("file_path"), F.col("value")))
+    raw = (spark.read.option("recursiveFileLookup", "true").text(prefix, wholetext=True)
+           .select(F.col("_metadata.file_path").alias("file_path"), F.col("value")))
     lines = raw.select("file_path", F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("i", "line"))
     return (lines.where(F.trim(F.col("line")) != F.lit(""))
                  .select("file_path", (F.col("i") + 1).cast("int").alias("line_no"), "line"))
@@ -130,6 +130,5 @@ def read_json_lines(spark, prefix: str) -> DataFrame:
 
 def read_json_files(spark, prefix: str) -> DataFrame:
     """Whole bodies of every file under a storage prefix, at any depth."""
-    return (spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")
-            .text(prefix).select(F.col("_metadata.file_path").alias("file_path"),
-                                 F.col("value").alias("body")))
+    return (spark.read.option("recursiveFileLookup", "true").text(prefix, wholetext=True)
+            .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body")))

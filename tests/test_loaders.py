@@ -136,14 +136,20 @@ def test_pretty_printed_song_file_loads(spark):
 
 
 def test_reads_nested_files_from_a_prefix(spark, scratch):
+    songs = os.path.join(scratch, "songs")
     for sub in ["a/b/c", "d"]:
-        os.makedirs(os.path.join(scratch, sub))
-        with open(os.path.join(scratch, sub, "x.json"), "w") as f:
-            f.write('{"num_songs":1,"song_id":"S' + sub[0] + '"}\n')
-    files = json_load.read_json_files(spark, scratch)
-    assert sorted(r["body"].strip()[-5:-2] for r in files.collect()) == ['"Sa', '"Sd']
-    lines = json_load.read_json_lines(spark, scratch)
-    assert lines.count() == 2 and {r["line_no"] for r in lines.collect()} == {1}
+        os.makedirs(os.path.join(songs, sub))
+        with open(os.path.join(songs, sub, "x.json"), "w") as f:
+            json.dump({"num_songs": 1, "song_id": "S" + sub[0]}, f, indent=2)  # spread over lines
+    files = json_load.parse_song_files(json_load.read_json_files(spark, songs))
+    assert sorted((r["song_id"], r["reason"]) for r in files.collect()) == [("Sa", None), ("Sd", None)]
+    logs = os.path.join(scratch, "logs", "2024", "01")
+    os.makedirs(logs)
+    with open(os.path.join(logs, "2024-01-01-events-0000.json"), "w") as f:
+        f.write('{"ts":1}\n{"ts":2}\n\n{"ts":4}\n')
+    lines = json_load.read_json_lines(spark, os.path.join(scratch, "logs"))
+    assert sorted((r["line_no"], r["line"]) for r in lines.collect()) == [
+        (1, '{"ts":1}'), (2, '{"ts":2}'), (4, '{"ts":4}')]
 
 
 def test_manifest_paths_parse():
