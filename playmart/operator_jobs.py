@@ -225,3 +225,30 @@ EXTRACT_DATE_PARTS_SQL = f"""SELECT start_time, CAST(hour(start_time) AS INTEGER
 EXTRACT_DAY_OF_WEEK_SQL = f"SELECT start_time, CAST(dayofweek(start_time) AS INTEGER) AS day_of_week FROM {_SECONDS}"
 CAST_INT_TO_BOOLEAN_SQL = f"""SELECT start_time, CAST(dayofweek(start_time) AS INTEGER) AS day_of_week,
   dayofweek(start_time) <> 0 AS weekday FROM {_SECONDS}"""
+
+
+# Table lifecycle, shown on a warehouse loaded from the given tables
+def _loaded_warehouse(spark: SparkSession, data_dir: str, purpose: str):
+    from playmart.plans import etl
+    wh = jobs._warehouse(spark, purpose)
+    wh.reset()
+    etl.run_etl_quarantine(wh, jobs.raw_sources(spark, data_dir))
+    return wh, {t: wh.count(t) for t in etl.WAREHOUSE_TABLES}
+
+
+def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, then reset: table_name, rows before the reset and rows after (always 0)."""
+    wh, before = _loaded_warehouse(spark, data_dir, "reset_warehouse")
+    wh.reset()
+    rows = [(t, n, wh.count(t)) for t, n in before.items()]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
+
+
+def drop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, then drop: table_name, rows before the drop and whether the table remains."""
+    wh, before = _loaded_warehouse(spark, data_dir, "drop_tables")
+    wh.drop_tables()
+    wh.drop_tables()  # dropping again is not an error
+    remaining = set(wh.tables())
+    rows = [(t, n, t in remaining) for t, n in before.items()]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, exists_after boolean")

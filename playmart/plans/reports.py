@@ -102,7 +102,7 @@ def frequent_songs(fact: DataFrame, support: float = 0.001) -> DataFrame:
     any tolerance; the total comes from a scalar subquery.
     """
     counts = fact.groupBy("song_id").agg(F.count(F.lit(1)).alias("n"))
-    total = fact.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("n")).scalar()  # same plan as the counts, so the shuffle can be reused
     share = F.col("n") / total
     return counts.where(share >= support).select(
         "song_id", F.col("n").cast("double").alias("songplays"), share.cast("double").alias("share"))

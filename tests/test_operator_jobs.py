@@ -65,3 +65,10 @@ def test_bucketed_numbering_equals_plain_numbering(spark, sf001):
     plain = number_rows(p, ["userId"], order, "rank")
     bucketed = number_rows(p, ["userId"], order, "rank", bucket=F.floor(F.col("ts") / 3_600_000), descending=True)
     assert sorted(rows_of(plain), key=repr) == sorted(rows_of(bucketed), key=repr)
+
+
+def test_reset_and_drop_after_a_load(spark, sf0001):
+    reset = {r["table_name"]: (r["rows_before"], r["rows_after"]) for r in oj.reset_warehouse(spark, sf0001).collect()}
+    assert reset["staging_events"][0] > 0 and all(after == 0 for _, after in reset.values())
+    dropped = oj.drop_tables(spark, sf0001).collect()
+    assert len(dropped) == 7 and not any(r["exists_after"] for r in dropped)
