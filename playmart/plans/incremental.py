@@ -2,8 +2,10 @@
 
 * ``load_new_log_files``: each run takes the log files (by path) that no
   earlier run took.  Loaded and quarantined lines are written by one job,
-  partitioned by outcome, so the record of taken files *is* the committed
-  data: a stopped run commits nothing and its files are taken again.
+  partitioned by outcome and by the day in the file's name, so the record of
+  taken files *is* the committed data: a stopped run commits nothing and its
+  files are taken again.  A run looks up taken files only in the day
+  partitions its input names, so it never rereads the whole intake.
 * ``append_new_songplays``: appends a batch's fact rows that equal no stored
   row (NULLs equal), with ids above the stored maximum.  Only stored rows of
   the batch's time range are compared, which Parquet statistics prune.
@@ -43,7 +45,7 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None =
 INTAKE_SCHEMA = T.StructType(STAGING_EVENTS.schema.fields + [
     T.StructField("file_path", T.StringType()), T.StructField("line_no", T.IntegerType()),
     T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
-    T.StructField("outcome", T.StringType())])
+    T.StructField("outcome", T.StringType()), T.StructField("file_day", T.DateType())])
 
 
 def intake_rows(parsed: DataFrame) -> DataFrame:
@@ -51,25 +53,35 @@ def intake_rows(parsed: DataFrame) -> DataFrame:
     bad = F.col("reason").isNotNull()
     return parsed.select(*STAGING_EVENTS.columns, "file_path", "line_no",
                          F.when(bad, F.col("line")).alias("line"), "reason",
-                         F.when(bad, F.lit("quarantined")).otherwise(F.lit("loaded")).alias("outcome"))
+                         F.when(bad, F.lit("quarantined")).otherwise(F.lit("loaded")).alias("outcome"),
+                         file_day().alias("file_day"))
 
 
-def taken_files(spark: SparkSession, intake: str) -> DataFrame | None:
+def taken_files(spark: SparkSession, intake: str, days: list) -> DataFrame | None:
+    """Paths already loaded, looked up only in the given file-day partitions."""
     stored = _read_or_none(spark, intake, INTAKE_SCHEMA)
-    return None if stored is None else stored.select("file_path").distinct()
+    if stored is None:
+        return None
+    dated = [d for d in days if d is not None]
+    in_days = F.col("file_day").isin(dated) if dated else F.lit(False)
+    if len(dated) < len(days):
+        in_days = in_days | F.col("file_day").isNull()
+    return stored.where(in_days).select("file_path").distinct()
 
 
 def load_new_log_files(spark: SparkSession, intake: str, lines: DataFrame, paths: list[str],
                        through_day: dt.date | None = None) -> None:
     """One run: load every file not taken before (optionally only those named up to ``through_day``)."""
     new = lines
-    done = taken_files(spark, intake)
-    if done is not None:
-        new = new.join(done, "file_path", "left_anti")
     if through_day is not None:
         new = new.where(file_day() <= F.lit(through_day))
+    # The days named by this run's files: a short list, used to prune the intake.
+    days = [r[0] for r in new.select(file_day().alias("d")).distinct().collect()]
+    done = taken_files(spark, intake, days)
+    if done is not None:
+        new = new.join(done, "file_path", "left_anti")
     rows = intake_rows(json_load.parse_log_lines(new, paths))
-    rows.write.mode("append").partitionBy("outcome").parquet(intake)
+    rows.write.mode("append").partitionBy("outcome", "file_day").parquet(intake)
 
 
 def staged_lines(spark: SparkSession, intake: str) -> DataFrame:

@@ -70,7 +70,7 @@ def build_log_ingest(lines: DataFrame, paths: list[str]) -> DataFrame:
 def run_log_ingest(spark: SparkSession, source: str, paths: list[str], out: str, checkpoint: str) -> DataFrame:
     """Load arriving log-line files into an intake folder (loaded and quarantined by outcome)."""
     stream = build_log_ingest(read_stream(spark, source, LOG_LINES_SCHEMA), paths)
-    _run(stream.writeStream.format("parquet").partitionBy("outcome").option("path", out), checkpoint)
+    _run(stream.writeStream.format("parquet").partitionBy("outcome", "file_day").option("path", out), checkpoint)
     return (spark.read.schema(INTAKE_SCHEMA).parquet(out).where(F.col("outcome") == "loaded")
             .select(*STAGING_EVENTS.columns, "file_path", "line_no"))
 
