@@ -252,3 +252,22 @@ def drop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     remaining = set(wh.tables())
     rows = [(t, n, t in remaining) for t, n in before.items()]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, exists_after boolean")
+
+
+def _with_fact(sql: str) -> str:
+    from playmart.plans.star import DIM_ARTISTS_SQL, DIM_TIME_SQL, DIM_USERS_SQL, SONGPLAY_ROWS_SQL
+    return (f"WITH fact AS ({SONGPLAY_ROWS_SQL}), users AS ({DIM_USERS_SQL}), "
+            f"artists AS ({DIM_ARTISTS_SQL}), time AS ({DIM_TIME_SQL})\n{sql}")
+
+
+FILTER_BETWEEN_SQL = _with_fact("SELECT * FROM fact WHERE hour(start_time) BETWEEN 18 AND 23")
+GROUP_COUNT_SQL = _with_fact("""SELECT a.name, count(*) AS songplays FROM fact f
+  JOIN artists a ON f.artist_id = a.artist_id GROUP BY a.name""")
+JOIN_DIMENSION_SQL = _with_fact("""SELECT f.user_id, f.start_time, f.level, f.song_id, f.artist_id, f.session_id,
+  f.location, f.user_agent, u.first_name, u.last_name, u.gender, u.level AS user_level
+  FROM fact f JOIN users u ON f.user_id = u.user_id""")
+JOIN_STAR_SQL = _with_fact("""SELECT f.start_time, f.artist_id, f.user_id, f.level, f.song_id, f.session_id,
+  f.user_agent, a.name, a.location, a.latitude, a.longitude, t.hour, t.day, t.week, t.month, t.year, t.weekday
+  FROM fact f JOIN artists a ON f.artist_id = a.artist_id JOIN time t ON f.start_time = t.start_time""")
+CHECK_NOT_NULL_SQL = f"SELECT * FROM ({checks.CONSTRAINT_VIOLATIONS_SQL}) WHERE rule = 'not_null'"
+CHECK_MAX_LENGTH_SQL = f"SELECT * FROM ({checks.CONSTRAINT_VIOLATIONS_SQL}) WHERE rule LIKE 'max_bytes%'"

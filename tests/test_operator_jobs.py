@@ -20,6 +20,12 @@ CASES = [
     ("cast_int_to_boolean", oj.cast_int_to_boolean, oj.CAST_INT_TO_BOOLEAN_SQL),
     ("cte_subquery", oj.cte_subquery, star.DIM_USERS_SQL),
     ("sort_multi_key", oj.sort_multi_key, reports.PLAYS_BY_GENDER_LEVEL_SQL),
+    ("filter_between", oj.filter_between, oj.FILTER_BETWEEN_SQL),
+    ("group_count", oj.group_count, oj.GROUP_COUNT_SQL),
+    ("join_dimension", oj.join_dimension, oj.JOIN_DIMENSION_SQL),
+    ("join_star", oj.join_star, oj.JOIN_STAR_SQL),
+    ("check_not_null", oj.check_not_null, oj.CHECK_NOT_NULL_SQL),
+    ("check_max_length", oj.check_max_length, oj.CHECK_MAX_LENGTH_SQL),
 ]
 
 
