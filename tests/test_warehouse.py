@@ -126,3 +126,23 @@ def test_ids_continue_after_a_stop_before_the_ledger_note(spark, scratch):
     assert wh.next_songplay_id() == 42
     wh._ledger_note("failed", None)  # a write that failed leaves no folder
     assert wh.next_songplay_id() == 42
+
+
+def test_quarantine_job_counts_match_the_transforms(spark, sf0001, scratch):
+    from playmart import jobs
+    from playmart.operators.constraints import split_rejects
+    from playmart.plans import star
+    from playmart.schemas import SPECS
+    src = jobs.raw_sources(spark, sf0001)
+    got = {r["table_name"]: (r["rows_appended"], r["rows_rejected"])
+           for r in etl.run_etl_quarantine(Warehouse(spark, scratch), src).collect()}
+    parsed = etl.parsed_sources(src)
+    loaded = {n: p.where("reason IS NULL").select(*SPECS[n].columns) for n, p in parsed.items()}
+    want = {n: (loaded[n].count(), p.where("reason IS NOT NULL").count()) for n, p in parsed.items()}
+    frames = {"users": star.dim_users(loaded["staging_events"]), "artists": star.dim_artists(loaded["staging_songs"]),
+              "time": star.dim_time(loaded["staging_events"]), "songs": star.dim_songs(loaded["staging_songs"]),
+              "songplays": star.songplay_rows(loaded["staging_events"], loaded["staging_songs"])}
+    for name, df in frames.items():
+        good, bad = split_rejects(df, SPECS[name])
+        want[name] = (good.count(), bad.count())
+    assert got == want
