@@ -37,11 +37,14 @@ def test_level_change_model_ranks_held_out_listeners(spark):
     assert auc > 0.8
 
 
-def test_level_change_scores_every_recent_listener(spark, sf001):
+def test_level_change_scores_every_listener(spark, sf001):
     out = jobs.predict_level_change(spark, sf001)
     rows = out.collect()
     assert rows and all(0.0 <= r["change_probability"] <= 1.0 for r in rows)
     assert len({r["user_id"] for r in rows}) == len(rows)
+    ev = jobs._events(spark, sf001)
+    listeners = ev.where((F.col("userId").isNotNull()) & (F.col("userId") != "")).select("userId").distinct()
+    assert len(rows) == listeners.count()
 
 
 def test_recommendations_are_unplayed_and_ranked(spark, sf001):
