@@ -205,7 +205,7 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.orphan_key_report(spark, data_dir)
 
 
-# Reference SQL (DuckDB) for the operators above.
+# Expected-result SQL (DuckDB) for the operators above.
 _PLAY = "(SELECT * FROM listen_log WHERE page = 'NextSong')"
 _SECOND = "make_timestamp((ts // 1000) * 1000000)"
 _SECONDS = f"(SELECT DISTINCT {_SECOND} AS start_time FROM {_PLAY})"

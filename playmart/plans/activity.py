@@ -99,7 +99,7 @@ def approx_play_length_quantiles(events: DataFrame, qs: tuple[float, ...] = (0.5
                          F.col("z.x").cast("double").alias("length_seconds"))
 
 
-# Reference SQL (DuckDB) over the view listen_log.
+# Expected-result SQL (DuckDB) over the view listen_log.
 _DATE = "CAST(make_timestamp((ts // 1000) * 1000000) AS DATE)"
 _PLAYS = "(SELECT * FROM listen_log WHERE page = 'NextSong')"
 

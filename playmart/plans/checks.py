@@ -39,7 +39,7 @@ def orphan_key_report(star: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-# Reference SQL (DuckDB); needs the views of playmart.plans.star's reference SQL.
+# Expected-result SQL (DuckDB); built from the star transforms' SQL.
 def _star_ctes() -> str:
     from playmart.plans.star import (DIM_ARTISTS_SQL, DIM_SONGS_SQL, DIM_TIME_SQL, DIM_USERS_SQL,
                                      FACT_SONGPLAYS_SQL)

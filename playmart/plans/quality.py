@@ -148,7 +148,7 @@ def log_file_inventory(parsed_lines: DataFrame) -> DataFrame:
         F.count_if(good & (F.col("page") == F.lit(PLAY_PAGE))).alias("plays"))
 
 
-# Reference SQL (DuckDB) over views listen_log and song_catalog.
+# Expected-result SQL (DuckDB) over views listen_log and song_catalog.
 _PAIRS = "(SELECT artist, song, count(*) AS plays FROM listen_log WHERE page = 'NextSong' GROUP BY 1, 2)"
 
 UNMATCHED_SONG_PLAYS_SQL = f"""

@@ -108,7 +108,7 @@ def frequent_songs(fact: DataFrame, support: float = 0.001) -> DataFrame:
         "song_id", F.col("n").cast("double").alias("songplays"), share.cast("double").alias("share"))
 
 
-# Reference SQL (DuckDB).  FACT is the fact rows, ARTISTS the artist rows.
+# Expected-result SQL (DuckDB).  FACT is the fact rows, ARTISTS the artist rows.
 _FACT = f"fact AS ({SONGPLAY_ROWS_SQL})"
 _ARTISTS = """artists AS (SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
     artist_latitude AS latitude, artist_longitude AS longitude FROM song_catalog)"""

@@ -94,7 +94,7 @@ def fact_songplays(events: DataFrame, songs: DataFrame, ids: str = "dense", star
     raise ValueError(f"unknown id mode {ids!r}")
 
 
-# Reference SQL (DuckDB) for the transforms, over views named listen_log and song_catalog.
+# Expected-result SQL (DuckDB) for the transforms, over views named listen_log and song_catalog.
 PLAY_SECOND_SQL = "make_timestamp((ts // 1000) * 1000000)"
 
 SONGPLAY_ROWS_SQL = """

@@ -1,4 +1,4 @@
-"""Comparison helpers: Spark results against DuckDB reference SQL over the same Parquet tables."""
+"""Comparison helpers: Spark results against DuckDB expected-result SQL over the same Parquet tables."""
 from __future__ import annotations
 
 import datetime as dt

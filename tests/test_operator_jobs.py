@@ -1,4 +1,4 @@
-"""Single-operator jobs: reference SQL where it exists, properties elsewhere."""
+"""Single-operator jobs: expected-result SQL where it exists, properties elsewhere."""
 import pytest
 from pyspark.sql import functions as F
 
