@@ -146,3 +146,36 @@ def test_quarantine_job_counts_match_the_transforms(spark, sf0001, scratch):
         good, bad = split_rejects(df, SPECS[name])
         want[name] = (good.count(), bad.count())
     assert got == want
+
+
+def test_files_to_stored_reports_round_trip(spark, scratch):
+    """Made-up raw files in nested folders go through load, star build and the stored reports."""
+    import os
+    from playmart.plans import star
+    from playmart.sources import json_load
+    logs = os.path.join(scratch, "raw", "log-data", "2024", "01")
+    songs = os.path.join(scratch, "raw", "song-data", "A", "B", "C")
+    os.makedirs(logs)
+    os.makedirs(songs)
+    plays = [_line(artist="A", song="T", ts=ms(f"2024-01-0{d} {h}:00:00"), userId=str(u), gender=g, level=lv)
+             for d, h, u, g, lv in [(1, 19, 1, "F", "free"), (1, 20, 2, "M", "paid"), (2, 8, 1, "F", "paid"),
+                                    (2, 22, 3, "F", "free"), (3, 23, 2, "M", "paid")]]
+    with open(os.path.join(logs, "2024-01-01-events-0000.json"), "w") as f:
+        f.write("\n".join(plays[:3]) + "\n")
+    with open(os.path.join(logs, "2024-01-02-events-0000.json"), "w") as f:
+        f.write("\n".join(plays[3:] + ['{"artist":"cut off']) + "\n")
+    for i, (sid, title) in enumerate([("SO1", "T"), ("SO2", "U")]):
+        with open(os.path.join(songs, f"TR{i}.json"), "w") as f:
+            f.write(_song(song_id=sid, title=title))
+    src = etl.RawSources(json_load.read_json_lines(spark, os.path.join(scratch, "raw", "log-data")), PATHS,
+                         json_load.read_json_files(spark, os.path.join(scratch, "raw", "song-data")))
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    counts = {r["table_name"]: (r["rows_appended"], r["rows_rejected"]) for r in etl.run_etl_quarantine(wh, src).collect()}
+    assert counts["staging_events"] == (5, 1) and counts["staging_songs"] == (2, 0) and counts["songplays"] == (5, 0)
+    stored = [tuple(r) for r in etl.run_stored_reports(wh).collect()]
+    loaded = json_load.parse_log_lines(src.log_lines, PATHS).where("reason IS NULL")
+    catalog = json_load.parse_song_files(src.song_files)
+    memory = [tuple(r) for r in etl.run_reports(star.songplay_rows(loaded, catalog), star.dim_artists(catalog),
+                                                star.dim_time(loaded), star.dim_users(loaded)).collect()]
+    assert sorted(stored, key=repr) == sorted(memory, key=repr)
+    assert ("top_evening_artists", 1, "A", None, None, 4) in stored
