@@ -155,6 +155,11 @@ def page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.page_counts(_events(spark, data_dir))
 
 
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listeners per first-activity week still active N weeks later."""
+    return activity.weekly_retention(_events(spark, data_dir))
+
+
 def approx_play_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of played song length."""
     return activity.approx_play_length_quantiles(_events(spark, data_dir))

@@ -99,6 +99,20 @@ def approx_play_length_quantiles(events: DataFrame, qs: tuple[float, ...] = (0.5
                          F.col("z.x").cast("double").alias("length_seconds"))
 
 
+def weekly_retention(events: DataFrame) -> DataFrame:
+    """Cohort retention: listeners first seen in a week, and how many are active each later week.
+
+    Weeks start on Monday (UTC).  Each listener's active weeks are found with a
+    distinct over (listener, week), so no listener's events gather in one task.
+    """
+    week = F.date_trunc("week", epoch_ms_to_timestamp("ts")).cast("date")
+    active = events.where(_identified().isNotNull()).select(F.col("userId"), week.alias("week")).distinct()
+    cohorts = active.groupBy("userId").agg(F.min("week").alias("cohort_week"))
+    joined = active.join(cohorts, "userId")
+    return (joined.groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"))
+                  .agg(F.count(F.lit(1)).alias("listeners")))
+
+
 # Expected-result SQL (DuckDB) over the view listen_log.
 _DATE = "CAST(make_timestamp((ts // 1000) * 1000000) AS DATE)"
 _PLAYS = "(SELECT * FROM listen_log WHERE page = 'NextSong')"
@@ -155,3 +169,11 @@ PAGE_COUNTS_SQL = """
 SELECT page, auth, count(*) AS events, count(DISTINCT CASE WHEN userId <> '' THEN userId END) AS users
 FROM listen_log GROUP BY 1, 2
 """
+
+WEEKLY_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT userId, CAST(date_trunc('week', make_timestamp((ts // 1000) * 1000000)) AS DATE) AS week
+           FROM listen_log WHERE userId IS NOT NULL AND userId <> ''),
+c AS (SELECT userId, min(week) AS cohort_week FROM a GROUP BY 1)
+SELECT c.cohort_week, CAST((a.week - c.cohort_week) // 7 AS INTEGER) AS weeks_since, count(*) AS listeners
+FROM a JOIN c USING (userId) GROUP BY 1, 2
+"""
