@@ -94,6 +94,7 @@ def test_number_text_quoted_digits_missing_and_extra_keys(spark):
     paths = [f"$['{c}']" for c in ["artist", "auth", "firstName", "gender", "itemInSession", "lastName",
                                     "length", "level", "location", "method", "page", "registration",
                                     "sessionId", "song", "status", "ts", "userAgent", "userId"]]
+    # A made-up log line for the test.
     line = ('{"auth":"Logged In","gender":"F","itemInSession":"42","registration":1600000000123.0,'
             '"userAgent":"\\"Mozilla\\/5.0\\"","userId":7,"extra":1,"ts":1700000000001}')
     row = json_load.parse_log_lines(_lines(spark, [line]), paths).first()
@@ -110,6 +111,7 @@ def test_bad_values_and_truncated_lines_fail(spark):
     spec = T.StructType([T.StructField("sessionId", T.IntegerType()), T.StructField("gender", T.StringType())])
     from playmart.schemas import TableSpec
     s = TableSpec("t", spec, max_bytes={"gender": 1})
+    # Made-up records for the test, most of them deliberately broken.
     texts = ['{"sessionId":"abc","gender":"F"}', '{"sessionId":3,"gender":"F"',
              '{"sessionId":3,"gender":"XY"}', '{"sessionId":3,"gender":"é"}', '[1]',
              '{"sessionId":3,"gender":"M"}']

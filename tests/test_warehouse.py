@@ -67,12 +67,14 @@ def test_strict_job_stops_at_first_refused_step(spark, scratch):
 
 def test_bad_line_fails_strict_load_and_writes_nothing(spark, scratch):
     wh = Warehouse(spark, scratch)
+    # The second made-up line has text where a number belongs.
     result, error = etl.run_etl(wh, _sources(spark, [_line(), '{"sessionId":"x"}'], [_song()]))
     assert error is not None and result.count() == 0 and wh.count("staging_events") == 0
 
 
 def test_quarantine_job_and_rerun_double_everything(spark, scratch):
     wh = Warehouse(spark, scratch)
+    # Made-up lines for the test: one cut off on purpose, one with a two-byte gender.
     lines = [_line(artist="A", song="T", ts=ms("2024-01-01 20:00:00")),
              _line(artist="A", song="T", ts=ms("2024-01-01 21:00:00"), userId=None),
              '{"artist":"A","song"', _line(gender="XY", userId="5")]
@@ -163,7 +165,7 @@ def test_files_to_stored_reports_round_trip(spark, scratch):
     with open(os.path.join(logs, "2024-01-01-events-0000.json"), "w") as f:
         f.write("\n".join(plays[:3]) + "\n")
     with open(os.path.join(logs, "2024-01-02-events-0000.json"), "w") as f:
-        f.write("\n".join(plays[3:] + ['{"artist":"cut off']) + "\n")
+        f.write("\n".join(plays[3:] + ['{"artist":"cut off']) + "\n")  # last line cut off on purpose
     for i, (sid, title) in enumerate([("SO1", "T"), ("SO2", "U")]):
         with open(os.path.join(songs, f"TR{i}.json"), "w") as f:
             f.write(_song(song_id=sid, title=title))
