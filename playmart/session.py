@@ -12,14 +12,17 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
-# Settings this engine relies on.  ANSI mode makes bad casts fail loudly;
-# adaptive execution re-plans joins by measured size and splits skewed
-# partitions.  None of them changes a result.
+# Settings the command-line runner applies.  ANSI mode makes bad casts fail
+# loudly; adaptive execution re-plans joins by measured size and splits skewed
+# partitions; the RocksDB state store keeps large streaming dedup state off
+# the JVM heap.  None of them changes a result.
 RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
