@@ -90,3 +90,21 @@ def test_dense_ids_follow_the_order_across_partitions(spark):
     assert sorted((r["id"], r["v"]) for r in out) == [(10 + i, i) for i in range(1000)]
     fast = fast_ids(df, "id", 5).select("id").distinct().count()
     assert fast == 1000
+
+
+def test_placeholders_pass_through_unchanged(spark):
+    sg = songs(spark, [dict(year=0, artist_location="", artist_latitude=None, artist_longitude=None)])
+    a = star.dim_artists(sg).first()
+    s = star.dim_songs(sg).first()
+    assert (a["location"], a["latitude"], a["longitude"], s["year"]) == ("", None, None, 0)
+
+
+def test_fact_row_without_its_song_is_reported_as_orphan(spark):
+    from playmart.plans import checks
+    ev = events(spark, [dict(artist="A", song="T", ts=ms("2024-01-01 20:00:00"))])
+    sg = songs(spark, [{}])
+    rows = {"songplays": star.fact_songplays(ev, sg), "users": star.dim_users(ev),
+            "songs": star.dim_songs(sg).where("false"), "artists": star.dim_artists(sg), "time": star.dim_time(ev)}
+    orphans = [(r["table_name"], r["column_name"], r["key_value"], r["rows"])
+               for r in checks.orphan_key_report(rows).collect()]
+    assert orphans == [("songplays", "song_id", "SO1", 1)]
