@@ -85,3 +85,23 @@ def test_log_ingest_quarantines_and_resumes(spark, sf001, scratch):
     parsed = json_load.parse_log_lines(lines, paths)
     want = parsed.where("reason IS NULL").select(*got.columns)
     assert _sorted(got) == _sorted(want)
+
+
+def test_log_in_arrival_order_over_two_runs(spark, sf001, scratch):
+    """The event log, split in arrival order into four files delivered over two runs."""
+    ev = tables.listen_log(spark, sf001)
+    sg = tables.song_catalog(spark, sf001)
+    numbered = ev.coalesce(1).withColumn("__rid", F.monotonically_increasing_id())
+    cuts = numbered.approxQuantile("__rid", [0.25, 0.5, 0.75], 0.0)
+    bounds = [float("-inf"), *cuts, float("inf")]
+    parts = [numbered.where((F.col("__rid") > lo) & (F.col("__rid") <= hi)).drop("__rid")
+             for lo, hi in zip(bounds, bounds[1:])]
+    src = os.path.join(scratch, "in")
+    dirs = {n: (os.path.join(scratch, n, "out"), os.path.join(scratch, n, "ck")) for n in ["fact", "dedup"]}
+    for run, chunk in enumerate([parts[:2], parts[2:]]):
+        _write_parts(None, os.path.join(src, f"run{run}"), chunk)
+        fact = pipelines.run_songplays(spark, src + "/*/*", sg, *dirs["fact"])
+        dedup = pipelines.run_dedup_records(spark, src + "/*/*", *dirs["dedup"])
+    assert _sorted(fact) == _sorted(star.songplay_rows(ev, sg), star.FACT_COLUMNS)
+    assert _sorted(dedup) == _sorted(ev.distinct())
+    assert dedup.count() == ev.distinct().count() < ev.count()
