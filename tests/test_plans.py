@@ -38,3 +38,25 @@ def test_results_do_not_depend_on_partition_count(spark, sf001, job):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     many = sorted(rows_of(job(spark, sf001)), key=repr)
     assert one == many
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_play_filter_and_pruning_reach_the_scan(spark, sf0001):
+    plan = _plan(jobs.dim_time(spark, sf0001))
+    assert "EqualTo(page,NextSong)" in plan
+    assert "ReadSchema: struct<page:string,ts:bigint>" in plan
+
+
+def test_latest_play_is_limited_before_the_shuffle(spark, sf0001):
+    plan = _plan(jobs.dim_users(spark, sf0001))
+    # The partial limit sits below the exchange: it appears after it in the printed tree.
+    assert plan.index("Exchange") < plan.rindex("WindowGroupLimit")
+    assert plan.count("WindowGroupLimit") == 2
+
+
+def test_reports_count_per_key_before_joining_the_dimension(spark, sf0001):
+    plan = _plan(jobs.plays_by_gender_level(spark, sf0001))
+    assert "partial_count" in plan
