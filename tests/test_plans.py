@@ -21,9 +21,20 @@ LAZY_JOBS = [
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
+def _explained(df) -> str:
+    """The physical plan as ``explain()`` prints it."""
+    import contextlib
+    import io
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="extended")
+    text = out.getvalue()
+    return text[text.index("== Physical Plan =="):]
+
+
 @pytest.mark.parametrize("job", LAZY_JOBS, ids=[j.__name__ for j in LAZY_JOBS])
 def test_plan_has_no_python_or_pair_joins(spark, sf0001, job):
-    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    plan = _explained(job(spark, sf0001))
     assert not [op for op in FORBIDDEN if op in plan]
 
 
@@ -41,7 +52,7 @@ def test_results_do_not_depend_on_partition_count(spark, sf001, job):
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    return _explained(df)
 
 
 def test_play_filter_and_pruning_reach_the_scan(spark, sf0001):
