@@ -55,20 +55,24 @@ def insert_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Projections and filters
 def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog artist columns picked and renamed as the artists dimension names them."""
     s = _songs(spark, data_dir)
     return s.select("artist_id", F.col("artist_name").alias("name"), F.col("artist_location").alias("location"),
                     F.col("artist_latitude").alias("latitude"), F.col("artist_longitude").alias("longitude"))
 
 
 def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The play events (page exactly NextSong)."""
     return star.plays(_events(spark, data_dir))
 
 
 def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play events with a user id ('' included)."""
     return star.plays(_events(spark, data_dir)).where(F.col("userId").isNotNull())
 
 
 def filter_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose start hour lies in 18..23."""
     return _fact(spark, data_dir).where(F.hour("start_time").between(18, 23))
 
 
@@ -93,11 +97,13 @@ def join_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows joined to the users dimension on user_id."""
     users = star.dim_users(_events(spark, data_dir)).withColumnRenamed("level", "user_level")
     return joins.join_dimension(_fact(spark, data_dir), users, "user_id")
 
 
 def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows joined to the artists and time dimensions."""
     events, songs = _events(spark, data_dir), _songs(spark, data_dir)
     fact = star.songplay_rows(events, songs).drop("location")
     return joins.join_star(fact, [(star.dim_artists(songs), "artist_id"), (star.dim_time(events), "start_time")])
@@ -105,10 +111,12 @@ def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Aggregations
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct event-log records over all columns."""
     return _events(spark, data_dir).distinct()
 
 
 def distinct_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct play seconds."""
     return star.plays(_events(spark, data_dir)).select(epoch_ms_to_timestamp("ts").alias("start_time")).distinct()
 
 
@@ -119,6 +127,7 @@ def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_count_multi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows per user gender and level at play time."""
     return reports.plays_by_gender_level(_fact(spark, data_dir), star.dim_users(_events(spark, data_dir)))
 
 
@@ -136,16 +145,19 @@ def window_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listener's latest play as a whole row."""
     p = star.plays(_events(spark, data_dir)).where(F.col("userId").isNotNull())
     return windows.latest_per_key(p, ["userId"], _play_order())
 
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten artist names with most joined plays, all hours."""
     counts = group_count(spark, data_dir)
     return topk.top_k(counts, [F.col("songplays").desc(), F.col("name").asc_nulls_last()], 10)
 
 
 def sort_multi_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays by gender and level, sorted on both keys."""
     return topk.sort_multi_key(group_count_multi(spark, data_dir), ["gender", "level"])
 
 
@@ -155,14 +167,17 @@ def _seconds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def epoch_ms_to_timestamp_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each play's epoch milliseconds and zone-less start second."""
     return star.plays(_events(spark, data_dir)).select("ts", epoch_ms_to_timestamp("ts").alias("start_time"))
 
 
 def extract_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour, day, ISO week, month and year of every play second."""
     return _seconds(spark, data_dir).select("start_time", *time_parts("start_time")[:5])
 
 
 def extract_day_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day of week (Sunday 0) of every play second."""
     return _seconds(spark, data_dir).select("start_time", day_of_week("start_time").alias("day_of_week"))
 
 
@@ -182,6 +197,7 @@ def json_path_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Keys and constraints
 def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows with dense ids in fact-column order."""
     return jobs.fact_songplays(spark, data_dir)
 
 
@@ -190,18 +206,22 @@ def _rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Not-null rule violations of the five star tables."""
     return _rules(spark, data_dir).where(F.col("rule") == "not_null")
 
 
 def check_max_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Byte-width rule violations of the five star tables."""
     return _rules(spark, data_dir).where(F.col("rule").startswith("max_bytes"))
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary-key values held by more than one star row."""
     return jobs.duplicate_key_report(spark, data_dir)
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foreign-key values without a valid parent row."""
     return jobs.orphan_key_report(spark, data_dir)
 
 
