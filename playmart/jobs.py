@@ -155,6 +155,11 @@ def page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.page_counts(_events(spark, data_dir))
 
 
+def listener_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listeners, churned listeners (quiet for the last 14 days) and churn rate per last level."""
+    return activity.listener_churn(_events(spark, data_dir))
+
+
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listeners per first-activity week still active N weeks later."""
     return activity.weekly_retention(_events(spark, data_dir))

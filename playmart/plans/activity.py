@@ -113,6 +113,21 @@ def weekly_retention(events: DataFrame) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("listeners")))
 
 
+def listener_churn(events: DataFrame, quiet_days: int = 14) -> DataFrame:
+    """Per level at each identified listener's last event: listeners, churned ones and the rate.
+
+    A listener has churned when their last event is more than ``quiet_days``
+    days before the last event in the log.
+    """
+    last = (events.where(_identified().isNotNull())
+                  .groupBy("userId")
+                  .agg(F.max("ts").alias("last_ts"), F.max_by("level", F.struct("ts", "level")).alias("level")))
+    end = events.agg(F.max("ts")).scalar()
+    churned = F.col("last_ts") < end - F.lit(quiet_days * 86_400_000)
+    out = last.groupBy("level").agg(F.count(F.lit(1)).alias("listeners"), F.count_if(churned).alias("churned"))
+    return out.withColumn("churn_rate", (F.col("churned") / F.col("listeners")).cast("double"))
+
+
 # Expected-result SQL (DuckDB) over the view listen_log.
 _DATE = "CAST(make_timestamp((ts // 1000) * 1000000) AS DATE)"
 _PLAYS = "(SELECT * FROM listen_log WHERE page = 'NextSong')"
@@ -177,3 +192,13 @@ c AS (SELECT userId, min(week) AS cohort_week FROM a GROUP BY 1)
 SELECT c.cohort_week, CAST((a.week - c.cohort_week) // 7 AS INTEGER) AS weeks_since, count(*) AS listeners
 FROM a JOIN c USING (userId) GROUP BY 1, 2
 """
+
+LISTENER_CHURN_SQL = """
+WITH u AS (SELECT userId, max(ts) AS last_ts, arg_max(level, (ts, level)) AS level
+           FROM listen_log WHERE userId IS NOT NULL AND userId <> '' GROUP BY 1)
+SELECT level, count(*) AS listeners,
+       count(*) FILTER (WHERE last_ts < (SELECT max(ts) FROM listen_log) - 14 * 86400000) AS churned,
+       CAST(count(*) FILTER (WHERE last_ts < (SELECT max(ts) FROM listen_log) - 14 * 86400000) AS DOUBLE)
+         / count(*) AS churn_rate
+FROM u GROUP BY level
+"""
