@@ -306,6 +306,14 @@ def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Incremental loads, each into a new folder under the shared checkpoint folder
+def stored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both reports over a warehouse freshly loaded from the raw files (stored tables joined as stored)."""
+    wh = _warehouse(spark, "stored_reports")
+    wh.reset()
+    etl.run_etl_quarantine(wh, raw_sources(spark, data_dir))
+    return etl.run_stored_reports(wh)
+
+
 def incremental_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw log files month by month, each file exactly once."""
     src = raw_sources(spark, data_dir)

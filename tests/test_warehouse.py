@@ -181,3 +181,17 @@ def test_files_to_stored_reports_round_trip(spark, scratch):
                                                 star.dim_time(loaded), star.dim_users(loaded)).collect()]
     assert sorted(stored, key=repr) == sorted(memory, key=repr)
     assert ("top_evening_artists", 1, "A", None, None, 4) in stored
+
+
+def test_stored_reports_equal_reports_over_the_loaded_rows(spark, sf0001):
+    from playmart import jobs
+    from playmart.plans import star
+    from playmart.sources import json_load
+    src = jobs.raw_sources(spark, sf0001)
+    loaded = json_load.parse_log_lines(src.log_lines, src.manifest_paths).where("reason IS NULL")
+    catalog = json_load.parse_song_files(src.song_files).where("reason IS NULL")
+    memory = etl.run_reports(star.songplay_rows(loaded, catalog), star.dim_artists(catalog),
+                             star.dim_time(loaded), star.dim_users(loaded))
+    stored = jobs.stored_reports(spark, sf0001)
+    assert [tuple(r) for r in stored.orderBy("report", "position").collect()] == \
+        [tuple(r) for r in memory.orderBy("report", "position").collect()]
