@@ -142,6 +142,26 @@ def _second_digits(length: int):
     return run
 
 
+def _in_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows in the order of their digit, those whose digit the row before or after has too."""
+    digit, block, paired = np.zeros(0, np.int64), np.zeros(0, np.int64), False
+
+    def found(keep):
+        return pa.RecordBatch.from_arrays([pa.array(digit[keep]), pa.array(block[keep])], names=["digit", "block"])
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        digit = np.concatenate([digit[-1:], batch.column("digit").to_numpy()])
+        block = np.concatenate([block[-1:], batch.column("block").to_numpy()])
+        same = digit[1:] == digit[:-1]
+        keep = np.r_[paired, same] | np.r_[same, False]
+        paired, keep[-1] = bool(same[-1]) if len(same) else False, False  # the next batch may pair the last row
+        yield found(keep)
+    if paired:
+        yield found(np.arange(len(digit)) == len(digit) - 1)
+
+
 def spans_of(places: np.ndarray, length: int) -> np.ndarray:
     """Longest runs of bytes covered by the windows at the given ascending places, as rows (from, to)."""
     if not len(places):
@@ -192,7 +212,7 @@ def _cut(length: int):
 
 
 def repeated_passages(docs: DataFrame, text_col: str = "text", length: int = 400,
-                      block_bytes: int = 8 << 20) -> DataFrame:
+                      block_bytes: int = 2 << 20) -> DataFrame:
     """Texts that hold a string of ``length`` bytes which also begins anywhere else in ``docs``.
 
     For each such distinct text: ``node`` (its digest), ``spans`` (the longest
@@ -205,7 +225,7 @@ def repeated_passages(docs: DataFrame, text_col: str = "text", length: int = 400
         F.octet_length("text") >= length)
     first = stored(texts.mapInArrow(_first_digits(length), "node binary, digit bigint, start bigint, stop bigint"),
                    "first-digits")
-    company = with_group_min(first.withColumn("place", F.struct("node", "start")), "digit", "place").where(
+    company = with_group_min(first.withColumn("place", F.xxhash64("node", "start")), "digit", "place").where(
         "group_min < group_max")
     runs = company.groupBy("node").agg(F.collect_set(F.struct("start", "stop")).alias("runs"))
     left = stored(texts.join(runs, "node").dropDuplicates(["node"]), "second-digit-texts")
@@ -213,8 +233,8 @@ def repeated_passages(docs: DataFrame, text_col: str = "text", length: int = 400
     size = left.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocked = left.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(size // block_bytes + 1)))
     second = blocked.groupBy("block").applyInArrow(_second_digits(length), "digit bigint, block bigint")
-    groups = second.groupBy("digit").agg(F.count(F.lit(1)).alias("n"), F.collect_list("block").alias("blocks"))
-    repeated = groups.where("n > 1").select("digit", F.explode("blocks").alias("block"))
+    repeated = second.repartition("digit").sortWithinPartitions("digit").mapInArrow(
+        _in_company, "digit bigint, block bigint")
     cut = blocked.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(_cut(length), _CUT)
 
     copied = (texts.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.max(F.octet_length("text")).alias("size"))
