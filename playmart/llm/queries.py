@@ -15,7 +15,10 @@ from playmart.llm.packing import packed_sequences
 from playmart.llm.phrase_index import benchmark_matches, phrase_index
 from playmart.llm.quality_rules import quality_verdicts
 from playmart.llm.repeated_passages import repeated_passages
+from playmart.llm.shards import shuffled_shards
 from playmart.llm.tables import text_digest
+from playmart.llm.web_archive import capture_history, read_archives, write_archives
+from playmart.session import scratch_location
 from playmart.sources.tables import read_table
 
 
@@ -64,3 +67,22 @@ def document_benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training sequences that hold each document's characters."""
     return packed_sequences(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in random order in 40 shards whose sizes differ by one document at most."""
+    placed = shuffled_shards(read_table(spark, data_dir, "documents"), shards=40)
+    text = F.coalesce("record.text", F.lit(""))
+    return placed.select(
+        "record.doc_id", (F.octet_length(text) + 16).cast("bigint").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged capture history of all pages, read back from the archives written for them."""
+    path = scratch_location(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), path)
+    return capture_history(read_archives(spark, path)).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to",
+        "url_key", "captured_at", "range", "position")
