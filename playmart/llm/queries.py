@@ -17,6 +17,7 @@ from playmart.llm.quality_rules import quality_verdicts
 from playmart.llm.repeated_passages import repeated_passages
 from playmart.llm.shards import shuffled_shards
 from playmart.llm.tables import text_digest
+from playmart.llm.token_files import read_tokens, write_tokens
 from playmart.llm.web_archive import capture_history, read_archives, write_archives
 from playmart.session import scratch_location
 from playmart.sources.tables import read_table
@@ -86,3 +87,10 @@ def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture_history(read_archives(spark, path)).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to",
         "url_key", "captured_at", "range", "position")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's token ids lie in the compressed token files, read back from them."""
+    path = scratch_location(spark, "tokens")
+    write_tokens(read_table(spark, data_dir, "documents"), path, vocabulary_path("byte_bpe_50k.json"), end_id=2)
+    return read_tokens(spark, path).withColumnRenamed("id", "doc_id")
