@@ -14,10 +14,12 @@ from playmart.llm.near_duplicates import near_duplicates
 from playmart.llm.packing import packed_sequences
 from playmart.llm.phrase_index import benchmark_matches, phrase_index
 from playmart.llm.quality_rules import quality_verdicts
+from playmart.llm.quality_votes import fit, scored
 from playmart.llm.repeated_passages import repeated_passages
 from playmart.llm.shards import shuffled_shards
 from playmart.llm.tables import text_digest
 from playmart.llm.token_files import read_tokens, write_tokens
+from playmart.llm.url_rules import GENERAL_RULES, UrlRule, judged_pages
 from playmart.llm.web_archive import capture_history, read_archives, write_archives
 from playmart.session import scratch_location
 from playmart.sources.tables import read_table
@@ -94,3 +96,24 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_location(spark, "tokens")
     write_tokens(read_table(spark, data_dir, "documents"), path, vocabulary_path("byte_bpe_50k.json"), end_id=2)
     return read_tokens(spark, path).withColumnRenamed("id", "doc_id")
+
+
+#: Hosts with the beginning of a path, and what holds for them.
+SITE_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
+              "com/de/": "block"}
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, and the site rule that says so."""
+    rules = [UrlRule(f"||{site}", verdict, site) for site, verdict in SITE_RULES.items()]
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return judged_pages(pages, [*rules, *GENERAL_RULES]).select("page.page_id", "host", "path", "rule", "verdict")
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score; every fifth id, by its CRC-32, is held out of the training."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = fit(docs, labels, training=~held_out)
+    return scored(docs, model).withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
