@@ -142,13 +142,19 @@ def _second_digits(length: int):
     return run
 
 
+def _by_block(digits: np.ndarray, blocks: np.ndarray) -> pa.RecordBatch:
+    """A row for each block, with its digits end to end."""
+    order = np.argsort(blocks, kind="stable")
+    own, begins = np.unique(blocks[order], return_index=True)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(own), pa.array([x.tobytes() for x in np.split(digits[order], begins[1:])][:len(own)], pa.binary())],
+        names=["block", "digits"])
+
+
 def _in_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows in the order of their digit, those whose digit the row before or after has too."""
     digit, block, paired = np.zeros(0, np.int64), np.zeros(0, np.int64), False
-
-    def found(keep):
-        return pa.RecordBatch.from_arrays([pa.array(digit[keep]), pa.array(block[keep])], names=["digit", "block"])
-
+    found, n = [], 0
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -157,9 +163,15 @@ def _in_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same = digit[1:] == digit[:-1]
         keep = np.r_[paired, same] | np.r_[same, False]
         paired, keep[-1] = bool(same[-1]) if len(same) else False, False  # the next batch may pair the last row
-        yield found(keep)
+        found.append((digit[keep], block[keep]))
+        n += len(found[-1][0])
+        if n > 1 << 20:
+            yield _by_block(*map(np.concatenate, zip(*found)))
+            found, n = [], 0
     if paired:
-        yield found(np.arange(len(digit)) == len(digit) - 1)
+        found.append((digit[-1:], block[-1:]))
+    if found:
+        yield _by_block(*map(np.concatenate, zip(*found)))
 
 
 def spans_of(places: np.ndarray, length: int) -> np.ndarray:
@@ -194,7 +206,7 @@ def _cut(length: int):
             rolling = RollingHash(_PIECE + length)
             found = list(_of_texts(rolling, texts, length))
             keys, n = np.unique(np.concatenate([h for _, _, h in found]), return_counts=True)
-            elsewhere = repeated.column("digit").to_numpy().view(np.uint64)
+            elsewhere = np.frombuffer(b"".join(repeated.column("digits").to_pylist()), np.uint64)
             keys = np.union1d(keys[n > 1], elsewhere)
             keys = np.r_[keys, np.uint64(0)]  # so that every search ends on an entry
             for node, (data, places, h) in zip(texts.column("node").to_pylist(), found):
@@ -234,7 +246,7 @@ def repeated_passages(docs: DataFrame, text_col: str = "text", length: int = 400
     blocked = left.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(size // block_bytes + 1)))
     second = blocked.groupBy("block").applyInArrow(_second_digits(length), "digit bigint, block bigint")
     repeated = second.repartition("digit").sortWithinPartitions("digit").mapInArrow(
-        _in_company, "digit bigint, block bigint")
+        _in_company, "block bigint, digits binary")
     cut = blocked.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(_cut(length), _CUT)
 
     copied = (texts.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.max(F.octet_length("text")).alias("size"))
