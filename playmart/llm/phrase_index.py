@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.tables import stored, text_digest
+from playmart.llm.tables import as_rows, stored, text_digest
 from playmart.llm.text import NOT_ALPHANUMERIC, WordHasher, text_slices
 
 GAP = 64  # places left free between texts, so that no match runs from one into the next
@@ -178,5 +178,5 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
                       **options) -> DataFrame:
     """``docs`` without the documents that hold an exact match."""
     found = benchmark_matches(phrase_index(docs, id_col, text_col), benchmark, **options)
-    bad = found.where("n_hit > 0").select(F.col("node").alias("_node")).distinct()
-    return docs.withColumn("_node", text_digest(text_col)).join(bad, "_node", "left_anti").select(docs.columns)
+    bad = found.where("n_hit > 0").select("node").distinct()
+    return as_rows(docs, node=text_digest(text_col)).join(bad, "node", "left_anti").select("row.*")

@@ -16,7 +16,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.tables import stored, text_digest
+from playmart.llm.tables import as_rows, stored, text_digest
 from playmart.llm.text import SPACES, WordHasher, mixed, shingles, text_slices
 
 SYMBOLS = b"#*$%&|<>"
@@ -67,6 +67,7 @@ def _measure(model: bytes, least_words: int, most_repeated: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = sentencepiece.SentencePieceProcessor(model_proto=model)
         is_byte = np.array([tokenizer.is_byte(i) for i in range(tokenizer.vocab_size())])
+        is_byte[[tokenizer.piece_to_id(f"<0x{b:02X}>") for b in SPACES]] = False  # line breaks are no fallback
         hasher = WordHasher(SPACES)
         blank, symbol = np.zeros(256, bool), np.zeros(256, bool)
         blank[list(SPACES)], symbol[list(SYMBOLS)] = True, True
@@ -116,7 +117,7 @@ def quality_verdicts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
 
     def off(c: str):  # above the median: positive
         q = F.col(f"usual_{c}")
-        return (F.col(c) - q[1]) / F.greatest(width * (q[2] - q[0]), 0.1 * q[1], F.lit(1e-3))
+        return (F.col(c) - q[1]) / F.greatest(width * (q[2] - q[0]), 0.1 * q[1], F.lit(0.02))
 
     fits = (F.abs(off("chars_per_token")) <= 1) & (off("byte_share") <= 1) & (off("token_entropy") >= -1)
     return measured.join(usual, "lang", "left").select(
@@ -128,7 +129,6 @@ def good_documents(docs: DataFrame, vocabulary: str, text_col: str = "text", lan
                    **options) -> DataFrame:
     """``docs`` without the documents that the rules reject."""
     verdicts = quality_verdicts(docs, vocabulary, text_col=text_col, lang_col=lang_col, **options)
-    bad = verdicts.where("not kept").select(F.col("node").alias("_node"), F.col("lang").alias("_lang")).distinct()
-    return (docs.where(F.col(text_col).isNotNull()).withColumn("_node", text_digest(text_col))
-            .withColumn("_lang", F.coalesce(F.col(lang_col).cast("string"), F.lit("")))
-            .join(bad, ["_node", "_lang"], "left_anti").select(docs.columns))
+    bad = verdicts.where("not kept").select("node", "lang").distinct()
+    rows = as_rows(docs, node=text_digest(text_col), lang=F.coalesce(F.col(lang_col).cast("string"), F.lit("")))
+    return rows.where("node is not null").join(bad, ["node", "lang"], "left_anti").select("row.*")

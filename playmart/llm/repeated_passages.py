@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.tables import stored, text_digest, with_group_min
+from playmart.llm.tables import as_rows, stored, text_digest, with_group_min
 from playmart.llm.text import mixed, text_bytes, text_slices
 
 _STEP = 0xD6E8FEB86659FD93
@@ -259,8 +259,7 @@ def repeated_passages(docs: DataFrame, text_col: str = "text", length: int = 400
 
 def without_repeats(docs: DataFrame, text_col: str = "text", length: int = 400) -> DataFrame:
     """``docs`` with repeated passages cut from its texts; documents of which nothing is left go."""
-    cut = repeated_passages(docs, text_col, length).select(F.col("node").alias("_node"), F.col("text").alias("_text"))
-    text = F.coalesce("_text", text_col)
-    joined = docs.withColumn("_node", text_digest(text_col)).join(cut, "_node", "left")
-    return (joined.where(F.col("_text").isNull() | F.col("_text").rlike(r"\S"))
-            .withColumn(text_col, text).select(docs.columns))
+    cut = repeated_passages(docs, text_col, length).select("node", F.col("text").alias("rest"))
+    rows = as_rows(docs, node=text_digest(text_col), text=F.col(text_col)).join(cut, "node", "left")
+    rest = F.col("row").withField(f"`{text_col}`", F.coalesce("rest", "text"))
+    return rows.where(F.col("rest").isNull() | F.col("rest").rlike(r"\S")).select(rest.alias("row")).select("row.*")

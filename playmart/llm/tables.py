@@ -1,7 +1,7 @@
 """Spark helpers shared by the corpus operators."""
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.session import scratch_location
@@ -39,3 +39,12 @@ def with_group_min(df: DataFrame, key: str, value: str, least: int = 2, spread:
 def text_digest(text: str):
     """16 bytes that stand for a text; null for a null text."""
     return F.unhex(F.md5(F.col(text).cast("binary")))
+
+
+def as_rows(docs: DataFrame, **columns: Column) -> DataFrame:
+    """``docs`` as one column ``row`` beside the given ones, whatever its own columns are called.
+
+    ``select("row.*")`` gives the documents back.
+    """
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+                       *(value.alias(name) for name, value in columns.items()))
