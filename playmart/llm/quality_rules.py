@@ -101,7 +101,7 @@ def quality_verdicts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
     percent of them in repeated three-word windows, fails outright (null and
     empty texts do) and isn't tokenised.  Of the others, a text is kept if each measure lies
     within ``width`` interquartile ranges of its language's median, or within
-    a tenth of the median, whichever is wider; too few byte tokens or too much
+    a tenth of the median or 0.02, whichever is widest; too few byte tokens or too much
     entropy is no fault.  Documents without a language form one group.
     """
     with open(vocabulary, "rb") as f:
