@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # JSON number grammar: optional minus, integer part, optional fraction and exponent.
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
@@ -39,8 +40,9 @@ def json_escape(key: str) -> str:
     return key.replace("\\", "\\\\").replace('"', '\\"')
 
 
-def json_value(text: Column | str, path: str) -> Column:
-    """Scalar value at a top-level manifest path, as text (``get_json_object``)."""
-    key = json_path_key(path)
-    c = F.col(text) if isinstance(text, str) else text
-    return F.get_json_object(c, "$['" + key.replace("'", "\\'") + "']")
+def json_path_values(df: DataFrame, text_col: str, paths: list[str]) -> DataFrame:
+    """Add the value at each top-level manifest path, as written, parsing every text once."""
+    keys = [json_path_key(p) for p in paths]
+    schema = T.StructType([T.StructField(k, T.StringType()) for k in dict.fromkeys(keys)])
+    parsed = df.withColumn("__j", F.from_json(quote_bare_numbers(F.col(text_col), keys), schema))
+    return parsed.select(*df.columns, *(F.col("__j").getField(k).alias(k) for k in keys))

@@ -219,7 +219,7 @@ def log_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 # Key and rule reports over star rows built from the staged tables
 def _star_rows(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     events, songs = _events(spark, data_dir), _songs(spark, data_dir)
-    return {"songplays": star.fact_songplays(events, songs, ids="dense"),
+    return {"songplays": star.fact_songplays(events, songs, ids="fast"),
             "users": star.dim_users(events), "songs": star.dim_songs(songs),
             "artists": star.dim_artists(songs), "time": star.dim_time(events)}
 

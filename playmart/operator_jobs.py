@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import jobs
-from playmart.functions.json import json_value
+from playmart.functions.json import json_path_values
 from playmart.functions.time import day_of_week, epoch_ms_to_timestamp, time_parts
 from playmart.operators import joins, topk, windows
 from playmart.plans import checks, reports, star
@@ -190,9 +190,7 @@ def cast_int_to_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_path_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every manifest path's value, as text, read from every log line."""
     src = jobs.raw_sources(spark, data_dir)
-    from playmart.functions.json import json_path_key
-    return src.log_lines.select("file_path", "line_no", *[
-        json_value(F.col("line"), p).alias(json_path_key(p)) for p in src.manifest_paths])
+    return json_path_values(src.log_lines, "line", src.manifest_paths).drop("line")
 
 
 # Keys and constraints

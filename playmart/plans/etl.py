@@ -90,7 +90,9 @@ def run_etl(wh: Warehouse, src: RawSources) -> tuple[DataFrame, Exception | None
             _, n = wh.append(name, df, validate=True)
             written.append((name, n))
         error = None
-    except Exception as exc:  # a refused write or a bad record stops the job
+    except Exception as exc:
+        if not json_load.is_refusal(exc):
+            raise
         log.warning("batch job stopped: %s", str(exc).splitlines()[0] if str(exc) else exc)
         error = exc
     return spark.createDataFrame(written, RESULT_SCHEMA), error
@@ -164,6 +166,8 @@ def load_staging(wh: Warehouse, src: RawSources, name: str, quarantine: bool) ->
         try:
             batch, _ = wh.append(name, rows, validate=False)
         except Exception as exc:
+            if not json_load.is_refusal(exc):
+                raise
             raise json_load.LoadError(f"{name} load failed; nothing was written") from exc
         return wh.read_batch(name, batch).select(*spec.columns)
     batch, _, _ = wh.append_split(name, _staging_rows(parsed, name))

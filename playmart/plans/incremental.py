@@ -1,11 +1,11 @@
 """Incremental loads that can stop at any point and restart without loading anything twice.
 
 * ``load_new_log_files``: each run takes the log files (by path) that no
-  earlier run took.  Loaded and quarantined lines are written by one job,
-  partitioned by outcome and by the day in the file's name, so the record of
-  taken files *is* the committed data: a stopped run commits nothing and its
-  files are taken again.  A run looks up taken files only in the day
-  partitions its input names, so it never rereads the whole intake.
+  committed run took.  It writes loaded and quarantined lines to a folder of
+  its own, partitioned by outcome and by the day in the file's name, and then
+  commits the folder with one row.  What a stopped run has written is never
+  read, and its files are taken again.  A run looks up taken files only in the
+  day partitions its input names, so it never rereads the whole intake.
 * ``append_new_songplays``: appends a batch's fact rows that equal no stored
   row (NULLs equal), with ids above the stored maximum.  Only stored rows of
   the batch's time range are compared, which Parquet statistics prune.
@@ -46,6 +46,7 @@ INTAKE_SCHEMA = T.StructType(STAGING_EVENTS.schema.fields + [
     T.StructField("file_path", T.StringType()), T.StructField("line_no", T.IntegerType()),
     T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
     T.StructField("outcome", T.StringType()), T.StructField("file_day", T.DateType())])
+_RUN = T.StructField("run", T.StringType())
 
 
 def intake_rows(parsed: DataFrame) -> DataFrame:
@@ -57,9 +58,18 @@ def intake_rows(parsed: DataFrame) -> DataFrame:
                          file_day().alias("file_day"))
 
 
+def committed_lines(spark: SparkSession, intake: str) -> DataFrame | None:
+    """Intake rows of all committed runs; None before the first."""
+    commits = _read_or_none(spark, f"{intake}/commits", T.StructType([_RUN]))
+    if commits is None:
+        return None
+    rows = spark.read.schema(T.StructType([*INTAKE_SCHEMA.fields, _RUN])).parquet(f"{intake}/rows")
+    return rows.join(commits, "run", "left_semi").drop("run")
+
+
 def taken_files(spark: SparkSession, intake: str, days: list) -> DataFrame | None:
     """Paths already loaded, looked up only in the given file-day partitions."""
-    stored = _read_or_none(spark, intake, INTAKE_SCHEMA)
+    stored = committed_lines(spark, intake)
     if stored is None:
         return None
     dated = [d for d in days if d is not None]
@@ -81,17 +91,19 @@ def load_new_log_files(spark: SparkSession, intake: str, lines: DataFrame, paths
     if done is not None:
         new = new.join(done, "file_path", "left_anti")
     rows = intake_rows(json_load.parse_log_lines(new, paths))
-    rows.write.mode("append").partitionBy("outcome", "file_day").parquet(intake)
+    run = uuid.uuid4().hex[:16]
+    rows.write.partitionBy("outcome", "file_day").parquet(f"{intake}/rows/run={run}")
+    spark.createDataFrame([(run,)], T.StructType([_RUN])).coalesce(1).write.mode("append").parquet(f"{intake}/commits")
 
 
 def staged_lines(spark: SparkSession, intake: str) -> DataFrame:
     """Loaded lines: the staging columns plus file_path and line_no."""
-    return (spark.read.schema(INTAKE_SCHEMA).parquet(intake).where(F.col("outcome") == "loaded")
+    return (committed_lines(spark, intake).where(F.col("outcome") == "loaded")
             .select(*STAGING_EVENTS.columns, "file_path", "line_no"))
 
 
 def quarantined_lines(spark: SparkSession, intake: str) -> DataFrame:
-    return (spark.read.schema(INTAKE_SCHEMA).parquet(intake).where(F.col("outcome") == "quarantined")
+    return (committed_lines(spark, intake).where(F.col("outcome") == "quarantined")
             .select("file_path", "line_no", "line", "reason"))
 
 
@@ -113,12 +125,12 @@ def load_log_files_monthly(spark: SparkSession, intake: str, lines: DataFrame, p
 # ---------------------------------------------------------------- fact rows
 def month_bounds(events: DataFrame) -> list[tuple[dt.datetime, dt.datetime]]:
     """[start, end) of every UTC calendar month with events, in order (a short list)."""
-    from playmart.functions.time import epoch_ms_to_timestamp
-    months = (events.select(F.date_trunc("month", epoch_ms_to_timestamp("ts")).alias("m"))
+    from playmart.functions.time import epoch_ms_to_date
+    months = (events.select(F.trunc(epoch_ms_to_date("ts"), "month").alias("m")).where("m is not null")
               .distinct().orderBy("m").collect())
     out = []
-    for (m,) in months:
-        start = m.replace(tzinfo=None)
+    for (m,) in months:  # dates, so that no time zone plays a part
+        start = dt.datetime(m.year, m.month, 1)
         end = (start.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
         out.append((start, end))
     return out

@@ -76,13 +76,11 @@ def catalog_by_year(songs: DataFrame) -> DataFrame:
 def log_duplicate_summary(events: DataFrame) -> DataFrame:
     """One row counting all, distinct, distinct-to-the-second and play records.
 
-    One shuffle: rows are hash-partitioned on every column but ts plus the
-    second, which keeps both the exact groups and the per-second groups
-    together, so both aggregations run without another exchange.
+    Exact copies are counted before the first shuffle, so a record with very
+    many copies reaches the next task as one row per scan task.
     """
     others = [c for c in STAGING_EVENTS.columns if c != "ts"]
-    spread = events.withColumn("__sec", floor_seconds("ts")).repartition(*others, "__sec")
-    exact = spread.groupBy(*others, "__sec", "ts").agg(F.count(F.lit(1)).alias("__n"))
+    exact = events.withColumn("__sec", floor_seconds("ts")).groupBy(*others, "__sec", "ts").agg(F.count(F.lit(1)).alias("__n"))
     second = (exact.groupBy(*others, "__sec")
                    .agg(F.sum("__n").alias("__n"), F.count(F.lit(1)).alias("__d")))
     is_play = F.col("page") == F.lit(PLAY_PAGE)

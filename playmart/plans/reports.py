@@ -79,9 +79,13 @@ def artist_play_counts(fact: DataFrame) -> DataFrame:
 
 
 def approx_artist_listeners(fact: DataFrame, lg_k: int = 14) -> DataFrame:
-    """HLL sketch estimate of distinct listeners per artist id (see ``approx_daily_listeners``)."""
+    """HLL sketch estimate of distinct listeners per artist id (see ``approx_daily_listeners``).
+
+    Sketches skip empty strings; the prefix makes the user id '' count as one listener.
+    """
     return fact.groupBy("artist_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("listeners"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("u"), "user_id"), lg_k)).cast("double")
+        .alias("listeners"))
 
 
 def weekly_top_artists(fact: DataFrame, artists: DataFrame, k: int = 10) -> DataFrame:

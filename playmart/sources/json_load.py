@@ -28,14 +28,20 @@ from playmart.functions.json import json_path_key, quote_bare_numbers
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, TableSpec
 
 _CORRUPT = "__corrupt"
-# One JSON object, possibly surrounded by whitespace and spread over lines.
+# One JSON object, possibly surrounded by whitespace and written over lines.
 _OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
+_STRICT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 
 
 class LoadError(RuntimeError):
     """A strict load met a record that cannot load."""
 
 
+def is_refusal(error: Exception) -> bool:
+    """Whether data was refused (a bad record, a broken rule), as opposed to a fault of the system."""
+    return isinstance(error, LoadError) or "USER_RAISED_EXCEPTION" in str(error)
+
+
 def manifest_paths(manifest: DataFrame) -> list[str]:
     """The manifest's JSON paths in position order.
 
@@ -58,13 +64,17 @@ def parse_records(df: DataFrame, text_col: str, keys: list[str], spec: TableSpec
         raise LoadError(f"{len(keys)} keys for {len(spec.columns)} columns of {spec.name}")
     unique = list(dict.fromkeys(keys))
     text = F.col(text_col)
-    schema = T.StructType([T.StructField(k, T.StringType()) for k in unique]
-                          + [T.StructField(_CORRUPT, T.StringType())])
-    parsed = F.from_json(quote_bare_numbers(text, unique), schema,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    staged = df.withColumn("__j", parsed)
-    is_object = (F.coalesce(text.rlike(_OBJECT_SHAPE), F.lit(False))
-                 & F.col("__j").isNotNull() & F.col(f"__j.{_CORRUPT}").isNull())
+    # Spark's parser stops at the end of the first value, so the text is parsed inside a wrapper
+    # whose own end must be reached: once as the only element of an array, once as a plain value.
+    record = T.StructType([T.StructField(k, T.StringType()) for k in unique])
+    end = [T.StructField("end", T.IntegerType()), T.StructField(_CORRUPT, T.StringType())]
+    listed = F.from_json(F.concat(F.lit('{"r":['), quote_bare_numbers(text, unique), F.lit('],"end":1}')),
+                         T.StructType([T.StructField("r", T.ArrayType(record)), *end]), _STRICT)
+    plain = F.from_json(F.concat(F.lit('{"r":'), text, F.lit(',"end":1}')), T.StructType(end), _STRICT)
+    staged = df.withColumn("__l", listed).withColumn("__p", plain).withColumn("__j", F.get("__l.r", F.lit(0)))
+    is_object = F.coalesce(
+        text.rlike(_OBJECT_SHAPE) & (F.size("__l.r") == 1) & (F.col("__l.end") == 1) & (F.col("__p.end") == 1)
+        & F.col("__j").isNotNull() & F.col(f"__l.{_CORRUPT}").isNull() & F.col(f"__p.{_CORRUPT}").isNull(), F.lit(False))
 
     values, checks = [], []
     for field, key in zip(spec.schema.fields, keys):

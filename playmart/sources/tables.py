@@ -21,22 +21,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Parquet splits only at row-group boundaries, so a table written as one
-    large row group is read by one task.  Raw-text sources, whose per-row
-    parsing dominates, are redistributed round robin in that case; a scan
-    with enough partitions (any large table) is left as is.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as planned
-        return df
-    return df.repartition(cores) if parts < cores else df
-
-
 def listen_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged app-log events, in staging column order."""
     return read_table(spark, data_dir, LISTEN_LOG).select(*STAGING_EVENTS.columns)
@@ -48,13 +32,13 @@ def song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw app-log lines (file_path, line_no, line), spread for parsing."""
-    return spread(read_table(spark, data_dir, LOG_LINES))
+    """Raw app-log lines (file_path, line_no, line)."""
+    return read_table(spark, data_dir, LOG_LINES)
 
 
 def song_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw song files (file_path, body), spread for parsing."""
-    return spread(read_table(spark, data_dir, SONG_FILES))
+    """Raw song files (file_path, body)."""
+    return read_table(spark, data_dir, SONG_FILES)
 
 
 def log_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

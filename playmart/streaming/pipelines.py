@@ -20,6 +20,7 @@ large cluster use the RocksDB state store provider.
 """
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,7 +57,9 @@ def latest_values(spark: SparkSession, path: str, keys: list[str], values: list[
     """Current value per key from a change log: the row of the key's latest batch."""
     try:
         log = spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != "batch_id"]))
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])

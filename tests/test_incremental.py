@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart import jobs
 from playmart.plans import incremental, star
+from playmart.sources import json_load
 from playmart.warehouse import Warehouse
 
 
@@ -49,3 +50,21 @@ def test_users_merge_equals_one_shot_dimension(spark, sf001, scratch):
     want = star.dim_users(events)
     assert _rows(got, want.columns) == _rows(want, want.columns)
     assert got.select("user_id").distinct().count() == got.count()
+
+
+def test_what_a_stopped_run_wrote_is_ignored(spark, sf0001, scratch):
+    src = jobs.raw_sources(spark, sf0001)
+    intake = f"{scratch}/stopped"
+    rows = incremental.intake_rows(json_load.parse_log_lines(src.log_lines, src.manifest_paths))
+    rows.where("line_no = 1").write.partitionBy("outcome", "file_day").parquet(f"{intake}/rows/run=stopped")
+    for _ in range(2):
+        incremental.load_new_log_files(spark, intake, src.log_lines, src.manifest_paths)
+    assert (incremental.staged_lines(spark, intake).count() + incremental.quarantined_lines(spark, intake).count()
+            == src.log_lines.count())
+
+
+def test_months_do_not_depend_on_the_time_zone(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/Los_Angeles"
+    events = spark.createDataFrame([(1769904000000,), (1772323199999,)], "ts bigint")  # first and last of February, UTC
+    assert [(str(a), str(b)) for a, b in incremental.month_bounds(events)] == [
+        ("2026-02-01 00:00:00", "2026-03-01 00:00:00")]

@@ -159,3 +159,26 @@ def test_manifest_paths_parse():
     assert json_load.json_path_key("$.ts") == "ts"
     with pytest.raises(ValueError):
         json_load.json_path_key("$.a.b")
+
+
+def test_only_one_complete_json_object_loads(spark):
+    """Made-up damaged records: each holds more, less or other than one JSON object."""
+    from playmart.schemas import STAGING_SONGS
+    bad = ['{"year":1}{"year":2}', '{"year":1} x}', '{"year":1}}', "{'year':1}", '{"year":1}],"x":[{}', '[{"year":1}]',
+           '{"year":1', "", "1"]
+    rows = [(t,) for t in [*bad, '{"year":1}', ' {"year":\n1} ', '{}']]
+    found = json_load.parse_song_files(spark.createDataFrame(rows, "body string"), STAGING_SONGS).collect()
+    assert {r["body"] for r in found if r["reason"]} == set(bad)
+    assert sorted(r["year"] or 0 for r in found if not r["reason"]) == [0, 1, 1]
+
+
+def test_only_refused_data_counts_as_a_refusal():
+    assert json_load.is_refusal(RuntimeError("[USER_RAISED_EXCEPTION] cannot load record"))
+    assert not json_load.is_refusal(OSError("no space left on device"))
+
+
+def test_manifest_values_keep_their_written_text(spark):
+    from playmart.functions.json import json_path_values
+    rows = spark.createDataFrame([('{"ts":1,"registration":1739055280698.0,"page":"a\\/b"}',)], "line string")
+    got = json_path_values(rows, "line", ["$['registration']", "$['page']", "$['ts']", "$['none']"]).first()
+    assert tuple(got)[1:] == ("1739055280698.0", "a/b", "1", None)
