@@ -31,7 +31,7 @@ _INDEX = ("rows array<bigint>, ids array<{id}>, nodes array<binary>, n_words arr
 def _index_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher, row = WordHasher(NOT_ALPHANUMERIC, fold_case=True), TaskContext.get().partitionId() << 32
     for batch in batches:
-        for i, j, data, at in text_slices(batch.column("text")):
+        for i, j, data, at in text_slices(batch.column("text"), 2 << 20):
             hashes, first = hasher(data, at)
             n = np.diff(first)
             begins = first[:-1] + GAP * np.arange(len(n))
