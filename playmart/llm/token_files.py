@@ -21,12 +21,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from playmart.llm.text import text_slices
+from playmart.llm.text import mixed, text_slices
 
-#: How byte-level BPE vocabularies split a text before merging.
-_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters on whose class all Unicode versions agree; a text with any other is left to the tokenizer whole.
-_UNUSUAL = regex.compile(r"[^\t-\r -~¡-ɏ‐-‧€]")
+_USUAL = r"\t-\r -~¡-ɏ‐-‧€"
+_UNUSUAL = regex.compile(f"[^{_USUAL}]")
+#: No word of a byte-level vocabulary reaches from other characters into white space.
+_BREAK = regex.compile(r"(?<=\S)(?=\s)")
+_SPACE, _LETTER, _NUMBER, _OTHER = range(4)
+
+
+def _character_classes() -> np.ndarray:
+    """The class of each usual character, by code point."""
+    classes = np.full(0x2100, _OTHER, np.uint8)
+    for kind, pattern in ((_SPACE, r"\s"), (_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}")):
+        classes[[ord(c) for c in map(chr, range(0x2100)) if regex.match(pattern, c)]] = kind
+    return classes
+
+
+_CLASSES = _character_classes()
+
+
+def word_starts(codes: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Where the words of usual texts begin, given their code points end to end and where each text begins.
+
+    A word is a run of letters, of digits or of other marks, with the one
+    blank before it, or white space.  An English ending such as ``'s`` or
+    ``'ll`` is a word if no blank or mark stands before it.
+    """
+    kind = _CLASSES[codes]
+    space, edge = kind == _SPACE, np.zeros(len(codes) + 4, bool)
+    edge[texts] = edge[len(codes)] = True
+    start = np.r_[True, kind[1:] != kind[:-1]] | edge[:len(codes)]
+    ends = np.r_[start[1:], True]  # the last character of a run
+    start |= space & ends & ~edge[1:len(codes) + 1]  # the last white space before a word stands by itself
+    after_blank = np.r_[False, codes[:-1] == 0x20] & ~space & ~edge[:len(codes)]
+    start &= ~after_blank
+    quote = np.flatnonzero(start & (codes == ord("'")))
+    near = np.r_[codes, np.zeros(2, codes.dtype)]
+    one, two = near[quote + 1], near[np.minimum(quote + 2, len(codes))]
+    short = np.isin(one, [ord(c) for c in "stmd"]) & ~edge[quote + 1]
+    long = np.isin(one.astype(np.int64) << 16 | two, [ord(a) << 16 | ord(b) for a, b in ("re", "ve", "ll")])
+    long &= ~edge[quote + 1] & ~edge[quote + 2]
+    start[quote[short | long] + 1] = False
+    nexts = np.concatenate([quote[short] + 2, quote[long] + 3])
+    start[nexts[nexts < len(codes)]] = True
+    return np.flatnonzero(start)
 
 
 def _byte_letters() -> list[str]:
@@ -39,23 +79,65 @@ def _byte_letters() -> list[str]:
 class DocumentEncoder(dict):
     """Token ids of texts; as a mapping, the ids of single words, which are encoded once while they are held."""
 
-    def __init__(self, tokenizer_json: str, most_words: int = 200_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 400_000, piece: int = 2 << 20):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.model, self.most_words = self.tokenizer.model, most_words
+        self.model, self.most_words, self.piece = self.tokenizer.model, most_words, piece
         self.letters = dict(enumerate(_byte_letters()))
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.values = mixed(np.arange(1, len(_CLASSES) + 1, dtype=np.uint64))
 
     def __missing__(self, word: str) -> list[int]:
-        found = self[word] = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
+        letters = word.encode().decode("latin-1").translate(self.letters)
+        found = self[word] = [t.id for t in self.model.tokenize(letters)]
         return found
 
-    def encode(self, text: str) -> list[int]:
-        if _UNUSUAL.search(text) or any(s in text for s in self.special):
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def _usual(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of texts of usual characters: each different word is looked up once."""
+        whole = "".join(texts)
+        at = np.cumsum([0, *map(len, texts)])
+        if not whole:
+            return [np.zeros(0, np.int32) for _ in texts]
+        codes = np.frombuffer(whole.encode("utf-32-le"), np.uint32)
+        first = word_starts(codes, at[:-1])
+        size = np.diff(np.r_[first, len(codes)])
+        place = np.arange(len(codes)) - np.repeat(first, size)
+        key = np.add.reduceat(self.values[codes] * mixed(place.astype(np.uint64) + np.uint64(1 << 20)), first)
+        _, example, word = np.unique(key, return_index=True, return_inverse=True)
+        same = codes[np.repeat(first[example][word], size) + np.minimum(place, np.repeat(size[example][word], size) - 1)]
+        if not np.array_equal(same, codes) or not np.array_equal(size[example][word], size):
+            example, word = np.arange(len(first)), np.arange(len(first))  # two words share a key
         if len(self) > self.most_words:
             self.clear()
-        return list(chain.from_iterable(map(self.__getitem__, _WORD.findall(text))))
+        ids = [self[whole[a:b]] for a, b in zip(first[example].tolist(), (first + size)[example].tolist())]
+        n = np.fromiter(map(len, ids), np.int64, len(ids))
+        begin, count = (np.cumsum(n) - n)[word], n[word]
+        ends = np.cumsum(count)
+        out = np.array(list(chain.from_iterable(ids)), np.int32)[np.arange(ends[-1]) + np.repeat(begin - ends + count, count)]
+        cut = np.r_[0, ends][np.searchsorted(first, at)]
+        return [out[a:b] for a, b in zip(cut[:-1], cut[1:])]
+
+    def _pieces(self, text: str) -> list[str]:
+        """A long text in pieces that end where a word ends."""
+        out, a = [], 0
+        while len(text) - a > self.piece and (found := _BREAK.search(text, a + self.piece)):
+            out.append(text[a:found.start()])
+            a = found.start()
+        return [*out, text[a:]]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The token ids of each text."""
+        out, usual = [np.zeros(0, np.int32)] * len(texts), []
+        for i, text in enumerate(texts):
+            if _UNUSUAL.search(text) or any(s in text for s in self.special):
+                out[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+            elif len(text) > self.piece:
+                out[i] = np.concatenate([self._usual([part])[0] for part in self._pieces(text)])
+            else:
+                usual.append(i)
+        for i, ids in zip(usual, self._usual([texts[i] for i in usual])):
+            out[i] = ids
+        return out
 
 
 def compress(ids: np.ndarray, first_new: int, end_id: int, rounds: int = 8, per_round: int = 512,
@@ -65,10 +147,12 @@ def compress(ids: np.ndarray, first_new: int, end_id: int, rounds: int = 8, per_
     Each round replaces the most frequent pairs together.  No pair holds
     ``end_id``, so no symbol reaches from one document into the next.
     """
-    s, pairs, sizes = ids.astype(np.int64), [np.zeros((0, 2), np.int64)], np.zeros(0, np.int64)
+    # Two symbols that fit in 16 bits each make a key of 32 bits, which sorts faster than one of 64.
+    half, kind = (16, np.uint32) if first_new + rounds * per_round <= 1 << 16 else (32, np.uint64)
+    s, pairs, sizes = ids.astype(kind), [np.zeros((0, 2), np.int64)], np.zeros(0, np.int64)
     size_of = lambda x: np.where(x < first_new, 1, sizes[np.maximum(x - first_new, 0)] if len(sizes) else 1)
     for _ in range(rounds):
-        key = s[:-1] << 32 | s[1:]
+        key = s[:-1] << kind(half) | s[1:]
         inner = (s[:-1] != end_id) & (s[1:] != end_id)
         in_order = np.sort(key[inner])
         if not len(in_order):
@@ -81,16 +165,22 @@ def compress(ids: np.ndarray, first_new: int, end_id: int, rounds: int = 8, per_
             break
         chosen = np.sort(in_order[new[often]])
         symbol = first_new + len(sizes)
-        slot = np.minimum(np.searchsorted(chosen, key), len(chosen) - 1)
-        at = np.flatnonzero(chosen[slot] == key)
+        both = np.stack([chosen >> kind(half), chosen & kind((1 << half) - 1)], axis=1).astype(np.int64)
+        begins, ends = np.zeros(symbol, bool), np.zeros(symbol, bool)
+        begins[both[:, 0]] = ends[both[:, 1]] = True
+        at = np.flatnonzero(begins[s[:-1]] & ends[s[1:]])  # few others are left to search for
+        slot = np.minimum(np.searchsorted(chosen, key[at]), len(chosen) - 1)
+        found = chosen[slot] == key[at]
+        at, slot = at[found], slot[found]
         run = np.r_[True, np.diff(at) > 1]  # of overlapping pairs, every second one counts
-        at = at[(np.arange(len(at)) - np.flatnonzero(run)[np.cumsum(run) - 1]) % 2 == 0]
-        both = np.stack([chosen >> 32, chosen & 0xFFFFFFFF], axis=1)
-        s[at] = symbol + slot[at]
-        s = np.delete(s, at + 1)
+        kept = (np.arange(len(at)) - np.flatnonzero(run)[np.cumsum(run) - 1]) % 2 == 0
+        s[at[kept]] = symbol + slot[kept]
+        left = np.ones(len(s), bool)
+        left[at[kept] + 1] = False
+        s = s[left]
         sizes = np.concatenate([sizes, size_of(both).sum(axis=1)])
         pairs.append(both)
-    return s, np.concatenate(pairs), sizes
+    return s.astype(np.int64), np.concatenate(pairs), sizes
 
 
 def expand(symbols: np.ndarray, pairs: np.ndarray, sizes: np.ndarray, first_new: int) -> np.ndarray:
@@ -126,8 +216,8 @@ def _write(tokenizer_json: str, end_id: int, shard_bytes: int):
         first_new = encoder.tokenizer.get_vocab_size()
         for batch in batches:
             for i, j, _, _ in text_slices(batch.column("text"), shard_bytes):
-                own = [np.array([*encoder.encode(t or ""), end_id], np.int32)
-                       for t in batch.column("text").slice(i, j - i).to_pylist()]
+                texts = [t or "" for t in batch.column("text").slice(i, j - i).to_pylist()]
+                own = [np.append(ids, np.int32(end_id)) for ids in encoder.encode(texts)]
                 symbols, pairs, sizes = compress(np.concatenate(own), first_new, end_id)
                 kind = "uint16" if max(first_new + len(sizes), sizes.max(initial=0)) < 1 << 16 else "uint32"
                 yield pa.RecordBatch.from_arrays(

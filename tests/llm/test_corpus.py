@@ -1,6 +1,8 @@
 """Each corpus operator against a brute-force version, a round trip or planted cases."""
 import base64
 import hashlib
+import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -18,7 +20,7 @@ from playmart.llm.quality_votes import fit, scored
 from playmart.llm.repeated_passages import repeated_passages, without_repeats
 from playmart.llm.shards import shuffled_shards
 from playmart.llm.tables import text_digest
-from playmart.llm.token_files import read_tokens, write_tokens
+from playmart.llm.token_files import DocumentEncoder, read_tokens, write_tokens
 from playmart.llm.url_rules import UrlRule, judged_pages
 from playmart.llm.web_archive import capture_history, merge_runs, parse_records, read_archives, write_archives
 from tests.llm.conftest import prose
@@ -237,3 +239,14 @@ def test_votes_need_no_text_and_no_labels(docs, spark):
     one = {r["id"]: r["score"] for r in scored(docs, fit(docs, labels, training=F.lit(True))).collect()}
     assert one[0] == pytest.approx(1) and one[6] == one[7] == 0
     assert {r["score"] for r in scored(docs, fit(docs, labels, training=F.lit(False))).collect()} == {0}
+
+
+def test_words_split_as_the_tokenizer_splits_them():
+    """Texts made up from the pieces that decide where a word ends."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = DocumentEncoder(f.read(), piece=7)
+    draw = random.Random(1)
+    parts = ["'s", "'ll", "'", "re", "ve", "t", "d", " ", "  ", "\n", "a", "é", "1", "²", "-", " '", "€", "中", " "]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(5000)]
+    want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in encoder.encode(texts)] == want
