@@ -9,8 +9,9 @@ symbol stands for, so any range of ids can be decoded without the rest.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import chain
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +78,7 @@ def _byte_letters() -> list[str]:
 
 
 class DocumentEncoder(dict):
-    """Token ids of texts; as a mapping, the ids of single words, which are encoded once while they are held."""
+    """Token ids of texts; as a mapping, the ids of single words (as bytes), encoded once while they are held."""
 
     def __init__(self, tokenizer_json: str, most_words: int = 400_000, piece: int = 2 << 20):
         super().__init__()
@@ -86,10 +87,14 @@ class DocumentEncoder(dict):
         self.letters = dict(enumerate(_byte_letters()))
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.values = mixed(np.arange(1, len(_CLASSES) + 1, dtype=np.uint64))
-
-    def __missing__(self, word: str) -> list[int]:
-        letters = word.encode().decode("latin-1").translate(self.letters)
-        found = self[word] = [t.id for t in self.model.tokenize(letters)]
+        self.places = mixed(np.arange(1 << 20, (1 << 20) + 4096, dtype=np.uint64))
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isascii() and word.isprintable():  # of these, only the blank has another letter
+            letters = word.replace(" ", self.letters[0x20])
+        else:
+            letters = word.encode().decode("latin-1").translate(self.letters)
+        found = self[word] = array("i", [t.id for t in self.model.tokenize(letters)]).tobytes()
         return found
 
     def _usual(self, texts: list[str]) -> list[np.ndarray]:
@@ -101,20 +106,21 @@ class DocumentEncoder(dict):
         codes = np.frombuffer(whole.encode("utf-32-le"), np.uint32)
         first = word_starts(codes, at[:-1])
         size = np.diff(np.r_[first, len(codes)])
-        place = np.arange(len(codes)) - np.repeat(first, size)
-        key = np.add.reduceat(self.values[codes] * mixed(place.astype(np.uint64) + np.uint64(1 << 20)), first)
-        _, example, word = np.unique(key, return_index=True, return_inverse=True)
-        same = codes[np.repeat(first[example][word], size) + np.minimum(place, np.repeat(size[example][word], size) - 1)]
-        if not np.array_equal(same, codes) or not np.array_equal(size[example][word], size):
-            example, word = np.arange(len(first)), np.arange(len(first))  # two words share a key
+        place = np.arange(len(codes), dtype=np.int32) - np.repeat(first.astype(np.int32), size)
+        key = np.add.reduceat(self.values[codes] * self.places[np.minimum(place, len(self.places) - 1)], first)
+        order = np.argsort(key)
+        new = np.r_[True, key[order[1:]] != key[order[:-1]]]
+        example, word = order[new], np.empty(len(order), np.int64)
+        word[order] = np.cumsum(new) - 1
+        if not (np.array_equal(size[example][word], size)
+                and np.array_equal(codes[np.repeat(first[example][word].astype(np.int32), size) + place], codes)):
+            example = word = np.arange(len(first))  # two different words share a key: look up each by itself
         if len(self) > self.most_words:
             self.clear()
         ids = [self[whole[a:b]] for a, b in zip(first[example].tolist(), (first + size)[example].tolist())]
-        n = np.fromiter(map(len, ids), np.int64, len(ids))
-        begin, count = (np.cumsum(n) - n)[word], n[word]
-        ends = np.cumsum(count)
-        out = np.array(list(chain.from_iterable(ids)), np.int32)[np.arange(ends[-1]) + np.repeat(begin - ends + count, count)]
-        cut = np.r_[0, ends][np.searchsorted(first, at)]
+        n = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        out = _runs(np.frombuffer(b"".join(ids), np.int32), (np.cumsum(n) - n)[word], n[word])
+        cut = np.r_[0, np.cumsum(n[word])][np.searchsorted(first, at)]
         return [out[a:b] for a, b in zip(cut[:-1], cut[1:])]
 
     def _pieces(self, text: str) -> list[str]:
@@ -140,6 +146,18 @@ class DocumentEncoder(dict):
         return out
 
 
+def _runs(values: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that begin at ``begin`` and have ``size`` members, end to end."""
+    before = np.cumsum(size, dtype=np.int64) - size
+    return values[np.arange(int(size.sum())) + np.repeat(begin - before, size)]
+
+
+@cache
+def _encoder(tokenizer_json: str) -> DocumentEncoder:
+    """One encoder for all tasks of a worker process, so that known words stay known."""
+    return DocumentEncoder(tokenizer_json)
+
+
 def compress(ids: np.ndarray, first_new: int, end_id: int, rounds: int = 8, per_round: int = 512,
              least: int = 16) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Symbols, the pairs behind symbols from ``first_new`` on, and the ids that each of those stands for.
@@ -166,12 +184,18 @@ def compress(ids: np.ndarray, first_new: int, end_id: int, rounds: int = 8, per_
         chosen = np.sort(in_order[new[often]])
         symbol = first_new + len(sizes)
         both = np.stack([chosen >> kind(half), chosen & kind((1 << half) - 1)], axis=1).astype(np.int64)
-        begins, ends = np.zeros(symbol, bool), np.zeros(symbol, bool)
-        begins[both[:, 0]] = ends[both[:, 1]] = True
-        at = np.flatnonzero(begins[s[:-1]] & ends[s[1:]])  # few others are left to search for
-        slot = np.minimum(np.searchsorted(chosen, key[at]), len(chosen) - 1)
-        found = chosen[slot] == key[at]
-        at, slot = at[found], slot[found]
+        # Number the first and the second symbols of the chosen pairs; a small table then finds each pair's slot.
+        numbers = []
+        for side in both.T:
+            different = np.unique(side)
+            numbers.append(np.zeros(symbol, np.int32))
+            numbers[-1][different] = np.arange(1, len(different) + 1)
+        width = per_round + 1
+        table = np.full(width * width, -1, np.int32)
+        table[numbers[0][both[:, 0]] * width + numbers[1][both[:, 1]]] = np.arange(len(both))
+        slot = table[numbers[0][s[:-1]] * np.int32(width) + numbers[1][s[1:]]]
+        at = np.flatnonzero(slot >= 0)
+        slot = slot[at]
         run = np.r_[True, np.diff(at) > 1]  # of overlapping pairs, every second one counts
         kept = (np.arange(len(at)) - np.flatnonzero(run)[np.cumsum(run) - 1]) % 2 == 0
         s[at[kept]] = symbol + slot[kept]
@@ -185,13 +209,15 @@ def compress(ids: np.ndarray, first_new: int, end_id: int, rounds: int = 8, per_
 
 def expand(symbols: np.ndarray, pairs: np.ndarray, sizes: np.ndarray, first_new: int) -> np.ndarray:
     """The token ids that a run of symbols stands for."""
-    s = symbols.astype(np.int64)
-    while len(deep := np.flatnonzero(s >= first_new)):
-        out = np.repeat(s, np.where(s >= first_new, 2, 1))
+    inner = np.arange(first_new, first_new + len(sizes))
+    while len(deep := np.flatnonzero(inner >= first_new)):  # first what each new symbol stands for, one after another
+        out = np.repeat(inner, np.where(inner >= first_new, 2, 1))
         left = deep + np.arange(len(deep))
-        out[left], out[left + 1] = pairs[s[deep] - first_new].T
-        s = out
-    return s
+        out[left], out[left + 1] = pairs[inner[deep] - first_new].T
+        inner = out
+    begin = np.r_[np.arange(first_new), first_new + np.cumsum(sizes, dtype=np.int64) - sizes]
+    size = np.r_[np.ones(first_new, np.int64), sizes]
+    return _runs(np.r_[np.arange(first_new), inner], begin[symbols], size[symbols])
 
 
 def ids_between(shard: dict, start: int, stop: int) -> np.ndarray:
@@ -212,7 +238,7 @@ _FILE = ("part int, shard int, doc_ids array<{id}>, n_tokens array<bigint>, firs
 
 def _write(tokenizer_json: str, end_id: int, shard_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, shard = DocumentEncoder(tokenizer_json), TaskContext.get().partitionId(), 0
+        encoder, part, shard = _encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         first_new = encoder.tokenizer.get_vocab_size()
         for batch in batches:
             for i, j, _, _ in text_slices(batch.column("text"), shard_bytes):
