@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +33,12 @@ class RawSources:
     song_files: DataFrame
 
 
+def file_sources(spark: SparkSession, log_prefix: str, song_prefix: str, manifest_file: str) -> RawSources:
+    """Raw inputs of the batch job from two storage prefixes and a manifest file."""
+    return RawSources(json_load.read_json_lines(spark, log_prefix), json_load.read_manifest(spark, manifest_file),
+                      json_load.read_json_files(spark, song_prefix))
+
+
 STAGING_EXTRA = {"staging_events": ["file_path", "line_no"], "staging_songs": ["file_path"]}
 RAW_TEXT = {"staging_events": "line", "staging_songs": "body"}
 
@@ -206,6 +212,23 @@ def run_stored_reports(wh: Warehouse) -> DataFrame:
     return run_reports(wh.read("songplays"), wh.read("artists"), wh.read("time"), wh.read("users"))
 
 
+def sql_reports(wh: Warehouse, reports: dict[str, str]) -> dict[str, DataFrame]:
+    """Results of named SQL queries over the stored tables, which the queries call by their plain names.
+
+    The names are temporary views while the queries are planned; a view of
+    the caller's own that has the same name raises an error.
+    """
+    named = []
+    try:
+        for table in WAREHOUSE_TABLES:
+            wh.read(table).createTempView(table)
+            named.append(table)
+        return {name: wh.spark.sql(query) for name, query in reports.items()}
+    finally:
+        for table in named:
+            wh.spark.catalog.dropTempView(table)
+
+
 def _run_reports_sql() -> str:
     from playmart.plans.reports import PLAYS_BY_GENDER_LEVEL_SQL, TOP_EVENING_ARTISTS_SQL
     return f"""

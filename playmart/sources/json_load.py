@@ -20,7 +20,7 @@ loads, else the first rule it broke.
 """
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,16 +126,28 @@ def fail_on_bad_records(parsed: DataFrame, where: list[str]) -> DataFrame:
 def read_json_lines(spark, prefix: str) -> DataFrame:
     """Lines of every file under a storage prefix, at any depth, with path and 1-based line number.
 
-    Each file is read whole so its lines can be numbered without a sort; log
-    files are per-day shards of bounded size.  Blank lines are skipped, as
-    Spark's JSON-lines reader does.  Spark skips names starting with ``_`` or
-    ``.`` even when listing recursively.
+    Large files are read in blocks by many tasks.  A line's number is its
+    place in its block plus the lines of the file's earlier blocks, so no
+    file is held in one row and nothing is sorted.  Blank lines count but are
+    left out, as Spark's JSON-lines reader does.  Spark skips names starting
+    with ``_`` or ``.`` even when listing recursively.
     """
-    raw = (spark.read.option("recursiveFileLookup", "true").text(prefix, wholetext=True)
-           .select(F.col("_metadata.file_path").alias("file_path"), F.col("value")))
-    lines = raw.select("file_path", F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("i", "line"))
-    return (lines.where(F.trim(F.col("line")) != F.lit(""))
-                 .select("file_path", (F.col("i") + 1).cast("int").alias("line_no"), "line"))
+    at = F.monotonically_increasing_id().alias("at")
+    raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(prefix).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block"), at, "value")
+    blocks = raw.groupBy("file_path", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = blocks.select("file_path", "block",
+                           (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return (raw.join(before, ["file_path", "block"])
+               .select("file_path", (F.col("at") + F.col("shift")).cast("int").alias("line_no"),
+                       F.regexp_replace("value", r"\r$", "").alias("line"))
+               .where(F.trim(F.col("line")) != F.lit("")))
+
+
+def read_manifest(spark, path: str) -> list[str]:
+    """The key paths of a manifest file ``{"jsonpaths": ["$['artist']", ...]}``, in column order."""
+    return spark.read.schema("jsonpaths array<string>").json(path, multiLine=True, mode="FAILFAST").first()["jsonpaths"]
 
 
 def read_json_files(spark, prefix: str) -> DataFrame:

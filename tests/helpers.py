@@ -54,3 +54,14 @@ def assert_same(df, data_dir: str, sql: str, ordered: bool = False):
     assert len(got) == len(expected), (len(got), len(expected))
     for g, e in zip(got, expected):
         assert g == e, (g, e)
+
+
+def explained(df) -> str:
+    """The physical plan as ``explain()`` prints it."""
+    import contextlib
+    import io
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="extended")
+    text = out.getvalue()
+    return text[text.index("== Physical Plan =="):]

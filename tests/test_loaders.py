@@ -154,6 +154,22 @@ def test_reads_nested_files_from_a_prefix(spark, scratch):
         (1, '{"ts":1}'), (2, '{"ts":2}'), (4, '{"ts":4}')]
 
 
+def test_lines_of_a_file_read_in_blocks_keep_their_numbers(spark, scratch):
+    lines = [str(i) * (i % 7) for i in range(2000)]  # every seventh line is blank
+    os.makedirs(scratch, exist_ok=True)
+    for name in ("a", "b"):
+        with open(os.path.join(scratch, name), "w", newline="") as f:
+            f.write("\r\n".join(lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        found = json_load.read_json_lines(spark, scratch)
+        got = sorted((r["file_path"][-1], r["line_no"], r["line"]) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == sorted((name, i + 1, line) for name in "ab" for i, line in enumerate(lines) if line)
+
+
 def test_manifest_paths_parse():
     assert json_load.json_path_key("$['itemInSession']") == "itemInSession"
     assert json_load.json_path_key("$.ts") == "ts"

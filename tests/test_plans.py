@@ -2,7 +2,7 @@
 import pytest
 
 from playmart import jobs, operator_jobs
-from tests.helpers import rows_of
+from tests.helpers import explained, rows_of
 
 LAZY_JOBS = [
     jobs.dim_users, jobs.dim_artists, jobs.dim_songs, jobs.dim_time, jobs.top_evening_artists,
@@ -21,20 +21,9 @@ LAZY_JOBS = [
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
-def _explained(df) -> str:
-    """The physical plan as ``explain()`` prints it."""
-    import contextlib
-    import io
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain(mode="extended")
-    text = out.getvalue()
-    return text[text.index("== Physical Plan =="):]
-
-
 @pytest.mark.parametrize("job", LAZY_JOBS, ids=[j.__name__ for j in LAZY_JOBS])
 def test_plan_has_no_python_or_pair_joins(spark, sf0001, job):
-    plan = _explained(job(spark, sf0001))
+    plan = explained(job(spark, sf0001))
     assert not [op for op in FORBIDDEN if op in plan]
 
 
@@ -52,7 +41,7 @@ def test_results_do_not_depend_on_partition_count(spark, sf001, job):
 
 
 def _plan(df) -> str:
-    return _explained(df)
+    return explained(df)
 
 
 def test_play_filter_and_pruning_reach_the_scan(spark, sf0001):

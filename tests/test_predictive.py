@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from playmart import jobs
 from playmart.plans import predictive
 from tests.builders import events
+from tests.helpers import explained
 
 DAY = 86_400_000
 
@@ -60,6 +61,29 @@ def test_recommendations_are_unplayed_and_ranked(spark, sf001):
     assert short.count() == 0
 
 
+def test_recommendations_pair_no_listener_with_every_artist(spark, sf0001):
+    plan = explained(jobs.recommend_artists(spark, sf0001))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_a_listener_who_played_almost_all_artists_gets_the_rest(spark):
+    """Made-up fact rows: listener 0 has played 195 of 200 artists, the others ten each."""
+    rows = [("0", f"A{a}") for a in range(195)]
+    rows += [(str(u), f"A{(u * 10 + i) % 200}") for u in range(1, 41) for i in range(10)]
+    fact = spark.createDataFrame(rows, "user_id string, artist_id string")
+    recs = predictive.recommend_artists(fact, block=16).collect()
+    assert {r["artist_id"] for r in recs if r["user_id"] == "0"} == {f"A{a}" for a in range(195, 200)}
+    assert all(sum(r["user_id"] == str(u) for r in recs) == 10 for u in range(1, 41))
+
+
+def test_level_changes_before_a_snapshot_are_counted_once(spark):
+    rows = [dict(userId="1", ts=d * DAY, level=level) for d, level in
+            [(1, "free"), (2, "paid"), (7, "free"), (9, "free"), (15, "paid"), (30, "paid")]]
+    got = {r["snapshot_ms"] // DAY: r["prior_changes"] for r in
+           predictive.snapshot_features(events(spark, rows)).collect()}
+    assert got == {7: 1, 14: 2, 21: 3, 28: 3, 35: 3, 42: 3}
+
+
 def test_recommendations_recover_held_out_taste(spark):
     """Made-up fact rows: two taste groups over disjoint artists; one artist per listener is held out."""
     rng = random.Random(5)

@@ -169,8 +169,11 @@ def test_files_to_stored_reports_round_trip(spark, scratch):
     for i, (sid, title) in enumerate([("SO1", "T"), ("SO2", "U")]):
         with open(os.path.join(songs, f"TR{i}.json"), "w") as f:
             f.write(_song(song_id=sid, title=title))
-    src = etl.RawSources(json_load.read_json_lines(spark, os.path.join(scratch, "raw", "log-data")), PATHS,
-                         json_load.read_json_files(spark, os.path.join(scratch, "raw", "song-data")))
+    manifest = os.path.join(scratch, "paths.json")
+    with open(manifest, "w") as f:
+        json.dump({"jsonpaths": PATHS}, f, indent=4)
+    src = etl.file_sources(spark, os.path.join(scratch, "raw", "log-data"), os.path.join(scratch, "raw", "song-data"),
+                           manifest)
     wh = Warehouse(spark, os.path.join(scratch, "wh"))
     counts = {r["table_name"]: (r["rows_appended"], r["rows_rejected"]) for r in etl.run_etl_quarantine(wh, src).collect()}
     assert counts["staging_events"] == (5, 1) and counts["staging_songs"] == (2, 0) and counts["songplays"] == (5, 0)
@@ -181,6 +184,12 @@ def test_files_to_stored_reports_round_trip(spark, scratch):
                                                 star.dim_time(loaded), star.dim_users(loaded)).collect()]
     assert sorted(stored, key=repr) == sorted(memory, key=repr)
     assert ("top_evening_artists", 1, "A", None, None, 4) in stored
+    reports = etl.sql_reports(wh, {
+        "listeners": "SELECT count(DISTINCT user_id) AS n FROM songplays",
+        "plays_by_title": "SELECT title, count(*) AS n FROM songplays JOIN songs USING (song_id) GROUP BY title"})
+    assert {name: [tuple(r) for r in df.collect()] for name, df in reports.items()} == {
+        "listeners": [(3,)], "plays_by_title": [("T", 5)]}
+    assert not spark.catalog.tableExists("songplays")
 
 
 def test_stored_reports_equal_reports_over_the_loaded_rows(spark, sf0001):
