@@ -130,6 +130,11 @@ def approx_daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.approx_daily_listeners(_events(spark, data_dir))
 
 
+def peak_concurrent_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the most listeners playing music at one moment, and when that was first reached."""
+    return activity.peak_concurrent_listeners(_events(spark, data_dir))
+
+
 def top_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten identified listeners with most plays."""
     return activity.top_listeners(_events(spark, data_dir))
@@ -314,6 +319,14 @@ def stored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.run_stored_reports(wh)
 
 
+def run_sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named SQL reports over a freshly loaded warehouse, one row per result cell."""
+    wh = _warehouse(spark, "run_sql_reports")
+    wh.reset()
+    etl.run_etl_quarantine(wh, raw_sources(spark, data_dir))
+    return etl.report_cells(etl.sql_reports(wh, etl.STORED_REPORTS))
+
+
 def incremental_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw log files month by month, each file exactly once."""
     src = raw_sources(spark, data_dir)

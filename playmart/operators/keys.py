@@ -26,9 +26,12 @@ def fast_ids(df: DataFrame, name: str, start: Column | int = 0) -> DataFrame:
 
 
 def dense_ids(df: DataFrame, name: str, order: list[Column], start: Column | int = 0) -> DataFrame:
-    """Prepend ids ``start .. start + n - 1`` following ``order`` (a total order gives repeatable ids)."""
+    """Prepend ids ``start .. start + n - 1`` following ``order`` (a total order gives repeatable ids).
+
+    An empty ``order`` numbers the rows as they come.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    ordered = (df.orderBy(*order) if order else df).checkpoint(eager=True)
     pid = F.spark_partition_id()
     counts = ordered.groupBy(pid.alias("__pid")).agg(F.count(F.lit(1)).alias("__n"))
     # One row per partition: the running total needs no partitioning key.

@@ -7,10 +7,10 @@ the log costs one row per map task before the shuffle.
 """
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.time import epoch_ms_to_date, epoch_ms_to_timestamp
+from playmart.functions.time import epoch_ms_to_date, epoch_ms_to_timestamp, floor_seconds
 from playmart.operators.topk import top_k
 from playmart.operators.windows import value_runs
 from playmart.plans.star import plays
@@ -202,3 +202,43 @@ SELECT level, count(*) AS listeners,
          / count(*) AS churn_rate
 FROM u GROUP BY level
 """
+
+
+def peak_concurrent_listeners(events: DataFrame) -> DataFrame:
+    """activity_date, listeners, peak_time: the most listeners with a running play at any second of a UTC day.
+
+    Plays are cut at midnight, and each listener's day is swept by itself, so
+    no window holds more rows than a day has seconds.
+    """
+    day_s = 86_400
+    begin = floor_seconds("ts")
+    heard = (plays(events).where((F.col("userId") != "") & (F.col("length") > 0) & (F.col("length") <= day_s))
+             .select("userId", begin.alias("s"), (begin + F.ceil("length")).alias("e"))
+             .select("*", F.explode(F.sequence(F.floor(F.col("s") / day_s), F.floor((F.col("e") - 1) / day_s))).alias("day"))
+             .groupBy("userId", "day", F.greatest("s", F.col("day") * day_s).alias("s"))
+             .agg(F.max(F.least("e", (F.col("day") + 1) * day_s)).alias("e")))
+    earlier = Window.partitionBy("userId", "day").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    # Of overlapping plays, each counts only from where the listener's earlier ones end.
+    own = (heard.withColumn("s", F.greatest("s", F.max("e").over(earlier))).where(F.col("s") < F.col("e"))
+           .select("day", F.inline(F.array(F.struct(F.col("s").alias("at"), F.lit(1).alias("change")),
+                                           F.struct(F.col("e").alias("at"), F.lit(-1).alias("change"))))))
+    running = F.sum("change").over(Window.partitionBy("day").orderBy("at"))
+    counts = own.groupBy("day", "at").agg(F.sum("change").alias("change")).select("day", "at", running.alias("n"))
+    peak = counts.groupBy("day").agg(F.max(F.struct("n", (-F.col("at")).alias("before"))).alias("peak"))
+    return peak.select(F.date_add(F.lit("1970-01-01").cast("date"), F.col("day").cast("int")).alias("activity_date"),
+                       F.col("peak.n").alias("listeners"),
+                       epoch_ms_to_timestamp(-F.col("peak.before") * 1000).alias("peak_time"))
+
+
+PEAK_CONCURRENT_LISTENERS_SQL = """
+WITH plays AS (
+  SELECT DISTINCT "userId" AS u, ts // 1000 AS s, ts // 1000 + CAST(ceil(length) AS BIGINT) AS e
+  FROM listen_log WHERE page = 'NextSong' AND "userId" <> '' AND length > 0 AND length <= 86400),
+moments AS (SELECT s AS moment FROM plays UNION SELECT (e - 1) // 86400 * 86400 FROM plays
+            WHERE (e - 1) // 86400 > s // 86400),
+counts AS (SELECT moment, count(DISTINCT u) AS n FROM moments JOIN plays ON s <= moment AND moment < e GROUP BY moment),
+best AS (SELECT *, row_number() OVER (PARTITION BY moment // 86400 ORDER BY n DESC, moment) AS place FROM counts)
+SELECT CAST(TIMESTAMP '1970-01-01' + to_seconds(moment) AS DATE) AS activity_date, n AS listeners,
+       TIMESTAMP '1970-01-01' + to_seconds(moment) AS peak_time
+FROM best WHERE place = 1
+"""

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.operators.constraints import first_broken_rule
-from playmart.operators.keys import fast_ids
+from playmart.operators.keys import dense_ids, fast_ids
 from playmart.plans import star
 from playmart.schemas import APPEND_ORDER, SPECS
 from playmart.sources import json_load
@@ -229,6 +230,39 @@ def sql_reports(wh: Warehouse, reports: dict[str, str]) -> dict[str, DataFrame]:
             wh.spark.catalog.dropTempView(table)
 
 
+#: Reports over the stored tables, by name.
+STORED_REPORTS = {
+    "top_evening_artists": """
+SELECT name, count(*) AS songplays
+FROM songplays JOIN artists USING (artist_id) JOIN time USING (start_time)
+WHERE time.hour BETWEEN 18 AND 23
+GROUP BY name ORDER BY songplays DESC, name NULLS LAST LIMIT 10""",
+    "plays_by_gender_level": """
+SELECT users.gender, songplays.level, count(*) AS songplays
+FROM songplays JOIN users USING (user_id)
+GROUP BY users.gender, songplays.level ORDER BY gender NULLS LAST, level NULLS LAST""",
+    "top_titles": """
+SELECT title, count(DISTINCT user_id) AS listeners
+FROM songplays JOIN songs USING (song_id)
+GROUP BY title ORDER BY listeners DESC, title LIMIT 10""",
+}
+
+
+def report_cells(results: dict[str, DataFrame]) -> DataFrame:
+    """Results of any columns as one table: report, position (of the row), column_no, column_name, value.
+
+    Positions follow each result's own order.  ``results`` must not be empty.
+    """
+    cells = []
+    for name, df in results.items():
+        values = [F.struct(F.lit(i + 1).alias("column_no"), F.lit(c).alias("column_name"),
+                           F.col(f"_{i}").cast("string").alias("value")) for i, c in enumerate(df.columns)]
+        rows = dense_ids(df.toDF(*(f"_{i}" for i in range(len(df.columns)))), "position", [], start=1)
+        cells.append(rows.select(F.lit(name).alias("report"), F.col("position").cast("int"),
+                                 F.inline(F.array(*values))))
+    return reduce(DataFrame.unionByName, cells)
+
+
 def _run_reports_sql() -> str:
     from playmart.plans.reports import PLAYS_BY_GENDER_LEVEL_SQL, TOP_EVENING_ARTISTS_SQL
     return f"""

@@ -10,7 +10,7 @@ LAZY_JOBS = [
     jobs.plays_by_location, jobs.artist_play_counts, jobs.approx_artist_listeners, jobs.weekly_top_artists,
     jobs.frequent_songs, jobs.daily_plays_by_level, jobs.daily_listening_time, jobs.daily_active_listeners,
     jobs.approx_daily_listeners, jobs.top_listeners, jobs.session_summary, jobs.user_level_history,
-    jobs.first_and_last_play_per_user, jobs.page_counts, jobs.approx_play_length_quantiles,
+    jobs.first_and_last_play_per_user, jobs.page_counts, jobs.peak_concurrent_listeners, jobs.approx_play_length_quantiles,
     jobs.catalog_by_year, jobs.namesake_artists, jobs.unmatched_song_plays, jobs.song_match_rate_by_day,
     jobs.ambiguous_song_matches, jobs.log_duplicate_summary, jobs.staging_null_profile,
     jobs.late_arrivals_by_file_day, jobs.log_file_inventory, jobs.constraint_violations,

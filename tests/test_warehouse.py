@@ -192,6 +192,18 @@ def test_files_to_stored_reports_round_trip(spark, scratch):
     assert not spark.catalog.tableExists("songplays")
 
 
+def test_sql_reports_give_the_stored_reports_cell_by_cell(spark, sf0001):
+    from playmart import jobs
+    cells = {}
+    for r in jobs.run_sql_reports(spark, sf0001).collect():
+        cells.setdefault((r["report"], r["position"]), {})[r["column_name"]] = r["value"]
+    stored = {(r["report"], r["position"]): {c: None if r[c] is None else str(r[c]) for c in ("name", "gender", "level", "songplays")}
+              for r in jobs.stored_reports(spark, sf0001).collect()}
+    assert len(stored) > 10 and {k: {**dict.fromkeys(["name", "gender", "level"]), **v} for k, v in cells.items()
+                                 if k[0] != "top_titles"} == stored
+    assert sorted(k[1] for k in cells if k[0] == "top_titles") == list(range(1, 11))
+
+
 def test_stored_reports_equal_reports_over_the_loaded_rows(spark, sf0001):
     from playmart import jobs
     from playmart.plans import star
