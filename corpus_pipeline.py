@@ -34,8 +34,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur more than once; n_chars follows the text."""
-    return _measured(without_repeats(docs))
+    """Cut passages of over 50 words, or of 400 bytes, that occur more than once; n_chars follows the text."""
+    return _measured(without_repeats(docs, words=51))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

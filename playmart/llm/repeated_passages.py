@@ -12,6 +12,11 @@ the end are exactly the repeated strings.
 * The second digit is a 64-bit hash of the whole window, for the suffixes that
   the first digit left in company.
 
+Passages can be counted in words as well, whatever blanks stand between the
+words.  Both kinds go through the same passes, and a text loses what either
+finds.  Bytes are then searched only where a window holds too few words for the
+words to find it, as in texts of long words or without blanks.
+
 Equal texts are one text throughout.  A text with a copy is repeated as a
 whole if it is long enough.
 """
@@ -26,15 +31,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.tables import as_rows, stored, text_digest, with_group_min
-from playmart.llm.text import mixed, text_bytes, text_slices
+from playmart.llm.text import SPACES, WordHasher, mixed, text_bytes, text_slices
 
 _STEP = 0xD6E8FEB86659FD93
 _PLACE = np.uint64((1 << 24) - 1)  # low bits that hold a string's place; the high bits hold its hash
 _PIECE = 1 << 20
+_BLANK = np.isin(np.arange(256), list(SPACES))
 
 
 class RollingHash:
-    """Hashes of all byte strings of one length in up to ``most`` bytes."""
+    """Hashes of all strings of one length in up to ``most`` bytes or words, a word being given by its hash."""
 
     def __init__(self, most: int):
         self.values = mixed(np.arange(1, 257, dtype=np.uint64))
@@ -49,7 +55,7 @@ class RollingHash:
         if n <= 0:
             return np.zeros(0, np.uint64)
         total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(self.values[data] * self.powers[:len(data)], out=total[1:])
+        np.cumsum((self.values[data] if data.dtype == np.uint8 else data) * self.powers[:len(data)], out=total[1:])
         return mixed((total[length:] - total[:n]) * self.inverses[:n])
 
 
@@ -64,13 +70,17 @@ def _sliding_min(x: np.ndarray, w: int) -> np.ndarray:
     return np.minimum(right[:n], left[w - 1:w - 1 + n])
 
 
-def _pieces(column: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
+def _pieces(column: pa.Array, length: int,
+            hasher: WordHasher | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
     """Bytes of whole texts, or of part of one long text, such that each window lies in exactly one piece.
 
     Gives the first text's row, the bytes, where each text begins and the
-    place of the first byte in its text.
+    place of the first byte in its text.  With a ``hasher``, words take the
+    place of bytes.
     """
     for i, _, data, at in text_slices(column, _PIECE):
+        if hasher:
+            data, at = hasher(data, at)
         if len(data) <= _PIECE:
             yield i, data, at, 0
         else:
@@ -79,41 +89,57 @@ def _pieces(column: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, np
                 yield i, part, np.array([0, len(part)]), base
 
 
-def _first_digits(length: int):
-    gram = length // 3
+def _few_words(data: np.ndarray, length: int, words: int) -> np.ndarray:
+    """For each window, whether it may hold fewer than ``words`` whole words."""
+    begun = np.zeros(len(data), np.int64)
+    blank = _BLANK[data]
+    np.cumsum(blank[:-1] & ~blank[1:], out=begun[1:])
+    return begun[length - 1:] - begun[:len(data) - length + 1] <= words  # the last word may be cut
+
 
+def _first_digits(length: int, words: int | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rolling = RollingHash(_PIECE + length)
+        rolling = RollingHash(_PIECE + max(length, words or 0))
+        kinds = [(length, None), (words, WordHasher())] if words else [(length, None)]
         for batch in batches:
-            for i, data, at, base in _pieces(batch.column("text"), length):
-                if len(data) < length:
-                    continue
-                h = rolling(data, gram)
-                place = np.arange(len(h), dtype=np.uint64)
-                chosen = (_sliding_min((h & ~_PLACE) | place, length - gram + 1) & _PLACE).astype(np.int64)
-                inside = np.zeros(len(chosen) + 1, np.int64)  # windows that end in the text they begin in
-                sizes = np.diff(at)
-                np.add.at(inside, at[:-1][sizes >= length], 1)
-                np.add.at(inside, (at[1:] - length + 1)[sizes >= length], -1)
-                inside = np.cumsum(inside[:-1]) > 0
-                new = inside.copy()
-                new[1:] &= ~inside[:-1] | (chosen[1:] != chosen[:-1])
-                new[at[:-1][sizes >= length]] = True
-                start = np.flatnonzero(new)
-                if not len(start):
-                    continue
-                ends = np.cumsum(inside)
-                stop = np.searchsorted(ends, np.r_[ends[start][1:] - 1, ends[-1]])  # a run's last window
-                text = np.searchsorted(at, start, "right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("node").take(pa.array(text + i)), pa.array(h[chosen[start]].view(np.int64)),
-                     pa.array(start - at[text] + base), pa.array(stop - at[text] + base)],
-                    names=["node", "digit", "start", "stop"])
+            for size, hasher in kinds:
+                gram = max(size // 3, 1)
+                for i, data, at, base in _pieces(batch.column("text"), size, hasher):
+                    if len(data) < size:
+                        continue
+                    inside = np.zeros(len(data) - size + 2, np.int64)  # windows that end in the text they begin in
+                    sizes = np.diff(at)
+                    np.add.at(inside, at[:-1][sizes >= size], 1)
+                    np.add.at(inside, (at[1:] - size + 1)[sizes >= size], -1)
+                    inside = np.cumsum(inside[:-1]) > 0
+                    if words and not hasher:
+                        inside &= _few_words(data, size, words)
+                    if not inside.any():
+                        continue
+                    h = rolling(data, gram)
+                    place = np.arange(len(h), dtype=np.uint64)
+                    chosen = (_sliding_min((h & ~_PLACE) | place, size - gram + 1) & _PLACE).astype(np.int64)
+                    new = inside.copy()
+                    new[1:] &= ~inside[:-1] | (chosen[1:] != chosen[:-1])
+                    begins = at[:-1][sizes >= size]
+                    new[begins] = inside[begins]
+                    start = np.flatnonzero(new)
+                    ends = np.cumsum(inside)
+                    stop = np.searchsorted(ends, np.r_[ends[start][1:] - 1, ends[-1]])  # a run's last window
+                    text = np.searchsorted(at, start, "right") - 1
+                    found = {"node": batch.column("node").take(pa.array(text + i)),
+                             "digit": pa.array(h[chosen[start]].view(np.int64)),
+                             "start": pa.array(start - at[text] + base), "stop": pa.array(stop - at[text] + base)}
+                    if words:
+                        found["by_word"] = pa.array(np.full(len(start), hasher is not None))
+                    yield pa.RecordBatch.from_pydict(found)
     return run
 
 
 def _windows(rolling: RollingHash, data: np.ndarray, runs: list[dict], length: int) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the windows of one text that begin within ``runs``."""
+    if not runs:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     edge = np.zeros(len(data) + 2, np.int32)
     np.add.at(edge, [r["start"] for r in runs], 1)
     np.add.at(edge, [r["stop"] + 1 for r in runs], -1)
@@ -126,17 +152,24 @@ def _windows(rolling: RollingHash, data: np.ndarray, runs: list[dict], length: i
     return places, np.concatenate(hashes)
 
 
-def _of_texts(rolling: RollingHash, texts: pa.Table, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+_Windows = tuple[np.ndarray, np.ndarray]
+
+
+def _of_texts(texts: pa.Table, length: int, words: int | None) -> Iterator[tuple[np.ndarray, _Windows, _Windows]]:
+    """The bytes of each text, and the places and hashes of its windows of bytes and of words."""
+    rolling, hasher = RollingHash(_PIECE + max(length, words or 0)), WordHasher(piece=1 << 16) if words else None
     data, at = text_bytes(texts.column("text"))
     for i, runs in enumerate(texts.column("runs").to_pylist()):
         own = data[at[i]:at[i + 1]]
-        yield own, *_windows(rolling, own, runs, length)
+        in_words = [r for r in runs if r["by_word"]] if words else []
+        in_bytes = [r for r in runs if not r["by_word"]] if words else runs
+        yield (own, _windows(rolling, own, in_bytes, length),
+               _windows(rolling, hasher(own, np.array([0, len(own)]))[0] if in_words else own, in_words, words or 0))
 
 
-def _second_digits(length: int):
+def _second_digits(length: int, words: int | None):
     def run(texts: pa.Table) -> pa.Table:
-        rolling = RollingHash(_PIECE + length)
-        keys = np.unique(np.concatenate([h for _, _, h in _of_texts(rolling, texts, length)]))
+        keys = np.unique(np.concatenate([h for _, *both in _of_texts(texts, length, words) for _, h in both]))
         return pa.table({"digit": keys.view(np.int64),
                          "block": pa.array(np.full(len(keys), texts.column("block")[0].as_py()), pa.int64())})
     return run
@@ -182,6 +215,21 @@ def spans_of(places: np.ndarray, length: int) -> np.ndarray:
     return np.stack([places[np.r_[0, gap + 1]], places[np.r_[gap, len(places) - 1]] + length], axis=1)
 
 
+def word_spans(data: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """The bytes from the first to the last word of each span of words."""
+    word = np.r_[False, ~_BLANK[data], False]
+    begins, ends = np.flatnonzero(word[1:-1] & ~word[:-2]), np.flatnonzero(word[1:-1] & ~word[2:]) + 1
+    return np.stack([begins[spans[:, 0]], ends[spans[:, 1] - 1]], axis=1)
+
+
+def joined_spans(spans: np.ndarray) -> np.ndarray:
+    """Longest runs of bytes covered by any of the spans, ascending."""
+    spans = spans[np.argsort(spans[:, 0], kind="stable")]
+    reach = np.maximum.accumulate(spans[:, 1])
+    gap = np.flatnonzero(spans[1:, 0] > reach[:-1])
+    return np.stack([spans[np.r_[0, gap + 1], 0], reach[np.r_[gap, len(spans) - 1]]], axis=1)
+
+
 def cut_bytes(data: np.ndarray, spans: np.ndarray) -> tuple[bytes, str]:
     """What is left without the spans: the bytes, and the text of all characters that are left whole."""
     edge = np.zeros(len(data) + 1, np.int32)
@@ -199,18 +247,20 @@ def cut_bytes(data: np.ndarray, spans: np.ndarray) -> tuple[bytes, str]:
 _CUT = "node binary, spans array<struct<from:bigint,to:bigint>>, kept_sha256 string, text string"
 
 
-def _cut(length: int):
+def _cut(length: int, words: int | None):
     def run(texts: pa.Table, repeated: pa.Table) -> pa.Table:
         out: dict[str, list] = {"node": [], "spans": [], "kept_sha256": [], "text": []}
         if texts.num_rows:
-            rolling = RollingHash(_PIECE + length)
-            found = list(_of_texts(rolling, texts, length))
-            keys, n = np.unique(np.concatenate([h for _, _, h in found]), return_counts=True)
+            found = list(_of_texts(texts, length, words))
+            keys, n = np.unique(np.concatenate([h for _, *both in found for _, h in both]), return_counts=True)
             elsewhere = np.frombuffer(b"".join(repeated.column("digits").to_pylist()), np.uint64)
             keys = np.union1d(keys[n > 1], elsewhere)
             keys = np.r_[keys, np.uint64(0)]  # so that every search ends on an entry
-            for node, (data, places, h) in zip(texts.column("node").to_pylist(), found):
-                spans = spans_of(places[keys[np.searchsorted(keys[:-1], h)] == h], length)
+            for node, (data, *both) in zip(texts.column("node").to_pylist(), found):
+                spans, in_words = (spans_of(places[keys[np.searchsorted(keys[:-1], h)] == h], size)
+                                   for (places, h), size in zip(both, (length, words)))
+                if len(in_words):
+                    spans = joined_spans(np.concatenate([spans, word_spans(data, in_words)]))
                 if len(spans):
                     rest, text = cut_bytes(data, spans)
                     out["node"].append(node)
@@ -223,31 +273,38 @@ def _cut(length: int):
     return run
 
 
-def repeated_passages(docs: DataFrame, text_col: str = "text", length: int = 400,
+def repeated_passages(docs: DataFrame, text_col: str = "text", length: int = 400, words: int | None = None,
                       block_bytes: int = 2 << 20) -> DataFrame:
     """Texts that hold a string of ``length`` bytes which also begins anywhere else in ``docs``.
 
+    With ``words``, runs of that many words that also begin elsewhere count
+    too, and a string that holds more words than that is cut at whole words.
+
     For each such distinct text: ``node`` (its digest), ``spans`` (the longest
     runs of repeated bytes, ascending), ``kept_sha256`` of the other bytes and
     ``text`` without the spans and without characters cut by them.  Null,
     empty and short texts repeat nothing.  Strings do not run from one text
     into the next.
     """
-    texts = docs.select(F.col(text_col).alias("text"), text_digest(text_col).alias("node")).where(
-        F.octet_length("text") >= length)
-    first = stored(texts.mapInArrow(_first_digits(length), "node binary, digit bigint, start bigint, stop bigint"),
-                   "first-digits")
+    long_enough = F.octet_length("text") >= length
+    run = ["start", "stop"]
+    schema = "node binary, digit bigint, start bigint, stop bigint"
+    if words:
+        long_enough |= F.regexp_count("text", F.lit(r"\S+")) >= words
+        run, schema = [*run, "by_word"], schema + ", by_word boolean"
+    texts = docs.select(F.col(text_col).alias("text"), text_digest(text_col).alias("node")).where(long_enough)
+    first = stored(texts.mapInArrow(_first_digits(length, words), schema), "first-digits")
     company = with_group_min(first.withColumn("place", F.xxhash64("node", "start")), "digit", "place").where(
         "group_min < group_max")
-    runs = company.groupBy("node").agg(F.collect_set(F.struct("start", "stop")).alias("runs"))
+    runs = company.groupBy("node").agg(F.collect_set(F.struct(*run)).alias("runs"))
     left = stored(texts.join(runs, "node").dropDuplicates(["node"]), "second-digit-texts")
 
     size = left.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocked = left.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(size // block_bytes + 1)))
-    second = blocked.groupBy("block").applyInArrow(_second_digits(length), "digit bigint, block bigint")
+    second = blocked.groupBy("block").applyInArrow(_second_digits(length, words), "digit bigint, block bigint")
     repeated = second.repartition("digit").sortWithinPartitions("digit").mapInArrow(
         _in_company, "block bigint, digits binary")
-    cut = blocked.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(_cut(length), _CUT)
+    cut = blocked.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(_cut(length, words), _CUT)
 
     copied = (texts.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.max(F.octet_length("text")).alias("size"))
               .where("n > 1"))
@@ -257,9 +314,10 @@ def repeated_passages(docs: DataFrame, text_col: str = "text", length: int = 400
     return stored(cut.join(copied, "node", "left_anti").unionByName(whole), "repeated-passages")
 
 
-def without_repeats(docs: DataFrame, text_col: str = "text", length: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, text_col: str = "text", length: int = 400,
+                    words: int | None = None) -> DataFrame:
     """``docs`` with repeated passages cut from its texts; documents of which nothing is left go."""
-    cut = repeated_passages(docs, text_col, length).select("node", F.col("text").alias("rest"))
+    cut = repeated_passages(docs, text_col, length, words).select("node", F.col("text").alias("rest"))
     rows = as_rows(docs, node=text_digest(text_col), text=F.col(text_col)).join(cut, "node", "left")
     rest = F.col("row").withField(f"`{text_col}`", F.coalesce("rest", "text"))
     return rows.where(F.col("rest").isNull() | F.col("rest").rlike(r"\S")).select(rest.alias("row")).select("row.*")

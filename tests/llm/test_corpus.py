@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import passage_dedup
 from playmart.llm.near_duplicates import edit_similarity, near_duplicates, one_of_each
 from playmart.llm.packing import packed_sequences
 from playmart.llm.phrase_index import benchmark_matches, phrase_index, without_benchmark
@@ -83,6 +84,18 @@ def test_cut_texts_stay_valid_and_documents_keep_their_columns(docs, no_docs):
     assert without_repeats(no_docs).count() == 0
 
 
+def test_repeated_runs_of_words_are_cut_however_short_and_spaced(spark):
+    """Made-up texts that share 51 words in under 400 bytes, 50 words, or a long string without blanks."""
+    shared, fewer, solid = prose(20, 51).split(), prose(21, 50), prose(22, 120).replace(" ", "")
+    assert len(" ".join(shared)) < 400 < len(solid)
+    a, b, c, d, e, f = (prose(30 + i, 60) for i in range(6))
+    texts = [f"{a} {' '.join(shared)} {b}", "\n".join([c, *shared, d]), f"{e} {fewer} Q{solid}", f"{f} {fewer} R{solid}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    want = {0: f"{a} {b}", 1: f"{c} {d}", 2: f"{e} {fewer} Q", 3: f"{f} {fewer} R"}
+    rest = {r["doc_id"]: " ".join(r["text"].split()) for r in passage_dedup(spark, docs, "").collect()}
+    assert rest == {i: " ".join(t.split()) for i, t in want.items()}
+
+
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
