@@ -40,6 +40,21 @@ def test_near_duplicates_find_copies_and_edits_only(docs):
     assert sum(r["keeper"] for r in found if r["class_id"] == 0) == 1
 
 
+def test_near_duplicates_find_nearly_all_pairs_just_above_the_similarity(spark):
+    """Made-up pairs of texts that differ in 18 of 100 words."""
+    draw, texts = random.Random(5), []
+    for i in range(150):
+        a = prose(1000 + i, 100).split()
+        b, new = list(a), prose(5000 + i, 18).split()
+        for k, word in zip(draw.sample(range(100), 18), new):
+            b[k] = word + "x"
+        texts += [" ".join(a), " ".join(b)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    classes = {r["id"]: r["class_id"] for r in near_duplicates(docs).collect()}
+    assert sum(classes[i] == classes[i + 1] for i in range(0, 300, 2)) >= 145
+    assert all(classes[i] in (i, i - i % 2) for i in classes)
+
+
 def test_one_of_each_keeps_columns_and_one_row_of_a_class(docs, no_docs):
     kept = one_of_each(docs)
     assert kept.columns == docs.columns
