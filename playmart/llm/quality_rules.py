@@ -4,7 +4,8 @@ Text that a vocabulary was made for takes few tokens per character, hardly
 falls back to single bytes, and spreads over many different tokens.  Each
 language has its own usual values, so the accepted bands are taken from the
 corpus itself: around the median of each language, as wide as a multiple of
-its interquartile range.
+its interquartile range.  Longer texts spread over more tokens, so entropy is
+set against texts of like length.
 """
 from __future__ import annotations
 
@@ -93,7 +94,7 @@ def _measure(model: bytes, least_words: int, most_repeated: int):
 
 def quality_verdicts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
                      lang_col: str = "lang", least_words: int = 50, most_repeated: int = 50,
-                     width: float = 6.0) -> DataFrame:
+                     width: float = 3.5) -> DataFrame:
     """The counts, the vocabulary measures and the verdict (``kept``) of each document.
 
     ``vocabulary`` is the path of a SentencePiece model with byte fallback.  A
@@ -101,8 +102,9 @@ def quality_verdicts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
     percent of them in repeated three-word windows, fails outright (null and
     empty texts do) and isn't tokenised.  Of the others, a text is kept if each measure lies
     within ``width`` interquartile ranges of its language's median, or within
-    a tenth of the median or 0.02, whichever is widest; too few byte tokens or too much
-    entropy is no fault.  Documents without a language form one group.
+    a twentieth of the median or 0.02, whichever is widest; too few byte tokens or too much
+    entropy is no fault.  Entropy has a median for each doubling of the number of words.
+    Documents without a language form one group.
     """
     with open(vocabulary, "rb") as f:
         model = f.read()
@@ -112,15 +114,20 @@ def quality_verdicts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
     schema = ", ".join([f"id {kind}", "node binary", "lang string", *(f"{c} bigint" for c in COUNTS), "base_failed boolean",
                         *(f"{c} double" for c in FIT)])
     measured = stored(texts.mapInArrow(_measure(model, least_words, most_repeated), schema), "quality-measures")
-    usual = measured.where("not base_failed").groupBy("lang").agg(
-        *(F.percentile_approx(c, [0.25, 0.5, 0.75]).alias(f"usual_{c}") for c in FIT))
+    measured = measured.withColumn("doublings", F.floor(F.log2("n_words")))
+
+    def usual(measures: tuple[str, ...], *group: str) -> DataFrame:
+        return measured.where("not base_failed").groupBy(*group).agg(
+            *(F.percentile_approx(c, [0.25, 0.5, 0.75]).alias(f"usual_{c}") for c in measures))
+
+    bands = usual(FIT[:2], "lang").join(usual(FIT[2:], "lang", "doublings"), "lang")
 
     def off(c: str):  # above the median: positive
         q = F.col(f"usual_{c}")
-        return (F.col(c) - q[1]) / F.greatest(width * (q[2] - q[0]), 0.1 * q[1], F.lit(0.02))
+        return (F.col(c) - q[1]) / F.greatest(width * (q[2] - q[0]), 0.05 * q[1], F.lit(0.02))
 
     fits = (F.abs(off("chars_per_token")) <= 1) & (off("byte_share") <= 1) & (off("token_entropy") >= -1)
-    return measured.join(usual, "lang", "left").select(
+    return measured.join(bands, ["lang", "doublings"], "left").select(
         "id", "node", "lang", *COUNTS, "base_failed", *FIT,
         (~F.col("base_failed") & F.coalesce(fits, F.lit(False))).alias("kept"))
 

@@ -169,6 +169,15 @@ def test_quality_counts_equal_brute_force(docs, rows, no_docs, vocabularies):
     assert good_documents(no_docs, model).count() == 0
 
 
+def test_quality_rules_reject_most_junk_and_hardly_any_good_text(spark, data_root, vocabularies):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
+    found = quality_verdicts(docs, f"{vocabularies}/piece_bpe_32k.model").where("not base_failed")
+    kept = {0: [], 1: []}
+    for r in found.join(labels, F.col("id") == F.col("doc_id")).select("quality", "kept").collect():
+        kept[r["quality"]].append(r["kept"])
+    assert np.mean(kept[0]) < 0.4 and np.mean(kept[1]) > 0.97
+
+
 def test_packing_holds_every_character_and_keeps_sources_apart(docs, rows, no_docs):
     found = packed_sequences(docs, capacity=1500).collect()
     length = Counter()
