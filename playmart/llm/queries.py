@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.llm import toxicity
 from playmart.llm.near_duplicates import near_duplicates
 from playmart.llm.packing import packed_sequences
 from playmart.llm.phrase_index import benchmark_matches, phrase_index
@@ -117,3 +118,12 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit(docs, labels, training=~held_out)
     return scored(docs, model).withColumnRenamed("id", "doc_id").select(
         "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score; every fifth id, by its CRC-32, is held out of the training."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.fit(docs, labels, training=~held_out)
+    return toxicity.scored(docs, model).withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"), "flagged")
