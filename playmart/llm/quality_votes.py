@@ -37,7 +37,9 @@ def term_counts(hasher: WordHasher, data: np.ndarray, at: np.ndarray) -> np.ndar
             counts[i] = np.bincount(term[a:b - 2] % (TERMS - 1), minlength=TERMS)
     counts = np.log1p(counts)
     words, first = hasher(data, at)
-    same = np.concatenate([[0], np.cumsum(np.r_[False, words[1:] == words[:-1]][:len(words)])])
+    again = np.r_[False, words[1:] == words[:-1], False]
+    again[first] = False  # a text's first word follows none
+    same = np.concatenate([[0], np.cumsum(again[:len(words)])])
     share = (same[first[1:]] - same[first[:-1]]) / np.maximum(np.diff(first), 1)
     counts[:, -1] = share * np.linalg.norm(counts, axis=1)
     return counts

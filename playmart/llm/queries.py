@@ -44,9 +44,12 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the 400-byte strings that begin anywhere else."""
+    """What is left of each document without the 400-byte strings that begin anywhere else.
+
+    ``n_repeated_words`` counts the words in runs of over 50 words that begin elsewhere too.
+    """
     docs = read_table(spark, data_dir, "documents")
-    cut = repeated_passages(docs).drop("text")
+    cut = repeated_passages(docs, words=51, all_bytes=True).drop("text")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
     whole = docs.select("doc_id", text_digest("text").alias("node"), size.alias("n_bytes"),
                         F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("text_sha256"))
@@ -55,7 +58,8 @@ def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return whole.join(cut, "node", "left").select(
         "doc_id", "n_bytes", F.coalesce(removed, none).alias("n_removed"),
         F.when(F.col("spans").isNull(), none).otherwise(F.size("spans")).alias("n_spans"),
-        F.coalesce("kept_sha256", "text_sha256").alias("kept_sha256"))
+        F.coalesce("kept_sha256", "text_sha256").alias("kept_sha256"),
+        F.coalesce("repeated_words", none).alias("n_repeated_words"))
 
 
 def document_benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,7 +155,22 @@ def _windows(rolling: RollingHash, data: np.ndarray, runs: list[dict], length: i
 _Windows = tuple[np.ndarray, np.ndarray]
 
 
-def _of_texts(texts: pa.Table, length: int, words: int | None) -> Iterator[tuple[np.ndarray, _Windows, _Windows]]:
+def word_edges(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends."""
+    word = np.r_[False, ~_BLANK[data], False]
+    return np.flatnonzero(word[1:-1] & ~word[:-2]), np.flatnonzero(word[1:-1] & ~word[2:]) + 1
+
+
+def _around(data: np.ndarray, runs: list[dict], length: int, words: int) -> list[dict]:
+    """Runs of byte windows that hold one of the given windows of words."""
+    begins, ends = word_edges(data) if runs else ([], [])
+    found = ({"start": max(int(ends[r["start"] + words - 1]) - length, 0),
+              "stop": min(int(begins[r["stop"]]), len(data) - length)} for r in runs)
+    return [r for r in found if r["start"] <= r["stop"]]
+
+
+def _of_texts(texts: pa.Table, length: int, words: int | None,
+              all_bytes: bool) -> Iterator[tuple[np.ndarray, _Windows, _Windows]]:
     """The bytes of each text, and the places and hashes of its windows of bytes and of words."""
     rolling, hasher = RollingHash(_PIECE + max(length, words or 0)), WordHasher(piece=1 << 16) if words else None
     data, at = text_bytes(texts.column("text"))
@@ -163,13 +178,15 @@ def _of_texts(texts: pa.Table, length: int, words: int | None) -> Iterator[tuple
         own = data[at[i]:at[i + 1]]
         in_words = [r for r in runs if r["by_word"]] if words else []
         in_bytes = [r for r in runs if not r["by_word"]] if words else runs
+        if all_bytes:
+            in_bytes += _around(own, in_words, length, words)
         yield (own, _windows(rolling, own, in_bytes, length),
                _windows(rolling, hasher(own, np.array([0, len(own)]))[0] if in_words else own, in_words, words or 0))
 
 
-def _second_digits(length: int, words: int | None):
+def _second_digits(length: int, words: int | None, all_bytes: bool):
     def run(texts: pa.Table) -> pa.Table:
-        keys = np.unique(np.concatenate([h for _, *both in _of_texts(texts, length, words) for _, h in both]))
+        keys = np.unique(np.concatenate([h for _, *both in _of_texts(texts, length, words, all_bytes) for _, h in both]))
         return pa.table({"digit": keys.view(np.int64),
                          "block": pa.array(np.full(len(keys), texts.column("block")[0].as_py()), pa.int64())})
     return run
@@ -217,8 +234,7 @@ def spans_of(places: np.ndarray, length: int) -> np.ndarray:
 
 def word_spans(data: np.ndarray, spans: np.ndarray) -> np.ndarray:
     """The bytes from the first to the last word of each span of words."""
-    word = np.r_[False, ~_BLANK[data], False]
-    begins, ends = np.flatnonzero(word[1:-1] & ~word[:-2]), np.flatnonzero(word[1:-1] & ~word[2:]) + 1
+    begins, ends = word_edges(data)
     return np.stack([begins[spans[:, 0]], ends[spans[:, 1] - 1]], axis=1)
 
 
@@ -244,14 +260,14 @@ def cut_bytes(data: np.ndarray, spans: np.ndarray) -> tuple[bytes, str]:
     return rest, data[keep].tobytes().decode("utf-8", "ignore")
 
 
-_CUT = "node binary, spans array<struct<from:bigint,to:bigint>>, kept_sha256 string, text string"
+_CUT = "node binary, spans array<struct<from:bigint,to:bigint>>, kept_sha256 string, text string, repeated_words bigint"
 
 
-def _cut(length: int, words: int | None):
+def _cut(length: int, words: int | None, all_bytes: bool):
     def run(texts: pa.Table, repeated: pa.Table) -> pa.Table:
-        out: dict[str, list] = {"node": [], "spans": [], "kept_sha256": [], "text": []}
+        out: dict[str, list] = {"node": [], "spans": [], "kept_sha256": [], "text": [], "repeated_words": []}
         if texts.num_rows:
-            found = list(_of_texts(texts, length, words))
+            found = list(_of_texts(texts, length, words, all_bytes))
             keys, n = np.unique(np.concatenate([h for _, *both in found for _, h in both]), return_counts=True)
             elsewhere = np.frombuffer(b"".join(repeated.column("digits").to_pylist()), np.uint64)
             keys = np.union1d(keys[n > 1], elsewhere)
@@ -259,30 +275,35 @@ def _cut(length: int, words: int | None):
             for node, (data, *both) in zip(texts.column("node").to_pylist(), found):
                 spans, in_words = (spans_of(places[keys[np.searchsorted(keys[:-1], h)] == h], size)
                                    for (places, h), size in zip(both, (length, words)))
-                if len(in_words):
+                if len(in_words) and not all_bytes:
                     spans = joined_spans(np.concatenate([spans, word_spans(data, in_words)]))
-                if len(spans):
+                if len(spans) or len(in_words):
                     rest, text = cut_bytes(data, spans)
                     out["node"].append(node)
                     out["spans"].append([{"from": int(a), "to": int(b)} for a, b in spans])
                     out["kept_sha256"].append(hashlib.sha256(rest).hexdigest())
                     out["text"].append(text)
+                    out["repeated_words"].append(int((in_words[:, 1] - in_words[:, 0]).sum()))
         return pa.table(out, schema=pa.schema([
             ("node", pa.binary()), ("spans", pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))),
-            ("kept_sha256", pa.string()), ("text", pa.string())]))
+            ("kept_sha256", pa.string()), ("text", pa.string()), ("repeated_words", pa.int64())]))
     return run
 
 
 def repeated_passages(docs: DataFrame, text_col: str = "text", length: int = 400, words: int | None = None,
-                      block_bytes: int = 2 << 20) -> DataFrame:
+                      all_bytes: bool = False, block_bytes: int = 2 << 20) -> DataFrame:
     """Texts that hold a string of ``length`` bytes which also begins anywhere else in ``docs``.
 
     With ``words``, runs of that many words that also begin elsewhere count
     too, and a string that holds more words than that is cut at whole words.
+    With ``all_bytes`` as well, only strings of ``length`` bytes are cut, to the
+    byte, and repeated runs of words are merely counted.
 
     For each such distinct text: ``node`` (its digest), ``spans`` (the longest
-    runs of repeated bytes, ascending), ``kept_sha256`` of the other bytes and
-    ``text`` without the spans and without characters cut by them.  Null,
+    runs of repeated bytes, ascending), ``kept_sha256`` of the other bytes,
+    ``text`` without the spans and without characters cut by them, and
+    ``repeated_words``, the number of words in repeated runs of words.  For a text
+    that has copies and is too short to be cut, the middle two are null.  Null,
     empty and short texts repeat nothing.  Strings do not run from one text
     into the next.
     """
@@ -301,16 +322,20 @@ def repeated_passages(docs: DataFrame, text_col: str = "text", length: int = 400
 
     size = left.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocked = left.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(size // block_bytes + 1)))
-    second = blocked.groupBy("block").applyInArrow(_second_digits(length, words), "digit bigint, block bigint")
+    second = blocked.groupBy("block").applyInArrow(_second_digits(length, words, all_bytes), "digit bigint, block bigint")
     repeated = second.repartition("digit").sortWithinPartitions("digit").mapInArrow(
         _in_company, "block bigint, digits binary")
-    cut = blocked.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(_cut(length, words), _CUT)
+    cut = blocked.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(_cut(length, words, all_bytes), _CUT)
 
-    copied = (texts.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.max(F.octet_length("text")).alias("size"))
+    n_words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) if words else F.lit(0)
+    copied = (texts.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.max(F.octet_length("text")).alias("size"),
+                                        F.max(n_words).cast("bigint").alias("words"))
               .where("n > 1"))
-    whole = copied.select("node", F.array(F.struct(F.lit(0).cast("bigint").alias("from"),
-                                                   F.col("size").cast("bigint").alias("to"))).alias("spans"),
-                          F.sha2(F.lit(b""), 256).alias("kept_sha256"), F.lit("").alias("text"))
+    goes = F.col("size") >= (length if all_bytes else 0)
+    span = F.array(F.struct(F.lit(0).cast("bigint").alias("from"), F.col("size").cast("bigint").alias("to")))
+    whole = copied.select("node", F.filter(span, lambda _: goes).alias("spans"),
+                          F.when(goes, F.sha2(F.lit(b""), 256)).alias("kept_sha256"), F.when(goes, "").alias("text"),
+                          F.when(F.col("words") >= (words or 1), F.col("words")).otherwise(0).alias("repeated_words"))
     return stored(cut.join(copied, "node", "left_anti").unionByName(whole), "repeated-passages")
 
 
