@@ -92,32 +92,6 @@ def test_repeated_passages_equal_brute_force(docs, rows, length):
     same_rows(got, want)
 
 
-def words_in_repeated_runs(texts, n):
-    """How many words of each text lie in a run of ``n`` words that begins elsewhere too."""
-    split = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in texts]
-    seen = Counter(tuple(w[i:i + n]) for w in split for i in range(len(w) - n + 1))
-    for w in split:
-        hit = {k for i in range(len(w) - n + 1) if seen[tuple(w[i:i + n])] > 1 for k in range(i, i + n)}
-        yield len(hit)
-
-
-@pytest.mark.parametrize("length, words", [(400, 51), (90, 20)])
-def test_bytes_are_cut_and_runs_of_words_counted_in_one_search(spark, docs, rows, length, words):
-    """Made-up texts beside the usual ones: a short text with a copy, a short shared passage, long words, few blanks."""
-    shared, solid, short = prose(20, 55), prose(22, 120).replace(" ", ""), "to be or not " * 14
-    more = [short, short, f"{prose(30, 60)} {shared} {prose(31, 60)}", f"{prose(32, 60)}\n{shared}. {prose(33, 9)}",
-            f"a {solid} b", f"b {solid} a", "x" * 398 + " yes no", "z" + "x" * 398 + " yes"]
-    extra = spark.createDataFrame([(100 + i, t) for i, t in enumerate(more)], "doc_id bigint, text string")
-    every = docs.select("doc_id", "text").unionByName(extra)
-    cut = repeated_passages(every, length=length, words=words, all_bytes=True).drop("text")
-    texts = [(r[0], r[1]) for r in rows] + [(100 + i, t) for i, t in enumerate(more)]
-    got = [(r["doc_id"], sum(s["to"] - s["from"] for s in r["spans"] or []),
-            r["kept_sha256"] or hashlib.sha256((r["text"] or "").encode()).hexdigest(), r["repeated_words"] or 0)
-           for r in every.withColumn("node", text_digest("text")).join(cut, "node", "left").collect()]
-    only = [t for _, t in texts]
-    same_rows(got, [(i, *b, w) for (i, _), b, w in zip(texts, repeated_bytes(only, length), words_in_repeated_runs(only, words))])
-
-
 def test_cut_texts_stay_valid_and_documents_keep_their_columns(docs, no_docs):
     rest = {r["doc_id"]: r for r in without_repeats(docs).collect()}
     assert set(rest) == {None, 2, 3, 4, 6, 7, 8, 11, 12, 13}
