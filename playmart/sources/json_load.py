@@ -20,7 +20,10 @@ loads, else the first rule it broke.
 """
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,34 +126,75 @@ def fail_on_bad_records(parsed: DataFrame, where: list[str]) -> DataFrame:
     return parsed.where(F.when(F.col("reason").isNotNull(), F.raise_error(msg)).otherwise(F.lit(True)))
 
 
-def read_json_lines(spark, prefix: str) -> DataFrame:
+def _hidden_files(spark: SparkSession, prefix: str) -> list[str]:
+    """Files below a prefix that Spark leaves out: their name, or that of a folder on the way, starts with ``_`` or ``.``.
+
+    Each level of folders is asked for such names alone, so only they come to
+    the driver's Python process.
+    """
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    root = path_of(prefix)
+    storage = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    level, found = storage.makeQualified(root).toString(), []
+    while len(storage.globStatus(path_of(f"{level}/*")) or []):
+        for entry in storage.globStatus(path_of(f"{level}/[_.]*")) or []:
+            files = storage.listFiles(entry.getPath(), True)
+            while files.hasNext():
+                found.append(files.next().getPath().toString())
+        level += "/*"
+    return list(dict.fromkeys(found))
+
+
+_SHOWN = "@hidden@"
+
+
+def _text_below(spark: SparkSession, prefix: str, **how) -> DataFrame:
+    """``file_path``, ``block``, ``at`` and ``value`` of every line (or file) below a prefix, whatever the files are called.
+
+    Spark's readers skip hidden files even when they are named one by one.
+    These are read through a path mapping under which their names are plain.
+    """
+    def read(paths: str | list[str], **more: str) -> DataFrame:
+        return spark.read.options(**more).text(paths, **how).select(
+            F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("at"), "value")
+
+    rows = read(prefix, recursiveFileLookup="true")
+    hidden = _hidden_files(spark, prefix)
+    if not hidden:
+        return rows
+    store = re.match(r"(?:[^/:]+:(?://[^/]*)?)?", hidden[0])[0]
+    name = f"m{uuid.uuid4().hex}"
+    plain = [f"viewfs://{name}" + re.sub(r"/([_.])", rf"/{_SHOWN}\1", path[len(store):]) for path in hidden]
+    rule = f"replaceresolveddstpath:{_SHOWN}([_.]):$1;replaceresolveddstpath: :%20#.^(?<path>/.*)$"
+    shown = read(plain, **{f"fs.viewfs.mounttable.{name}.linkRegex.{rule}": f"{store}${{path}}"})
+    return rows.unionByName(shown.withColumn("file_path", F.replace(
+        F.replace("file_path", F.lit(f"viewfs://{name}"), F.lit(store)), F.lit(_SHOWN), F.lit(""))))
+
+
+def read_json_lines(spark: SparkSession, prefix: str) -> DataFrame:
     """Lines of every file under a storage prefix, at any depth, with path and 1-based line number.
 
+    Names that start with ``_`` or ``.`` count too, and so do blank lines.
     Large files are read in blocks by many tasks.  A line's number is its
     place in its block plus the lines of the file's earlier blocks, so no
-    file is held in one row and nothing is sorted.  Blank lines count but are
-    left out, as Spark's JSON-lines reader does.  Spark skips names starting
-    with ``_`` or ``.`` even when listing recursively.
+    file is held in one row and nothing is sorted.
     """
-    at = F.monotonically_increasing_id().alias("at")
-    raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(prefix).select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block"), at, "value")
+    raw = _text_below(spark, prefix, lineSep="\n")
     blocks = raw.groupBy("file_path", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     before = blocks.select("file_path", "block",
                            (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
     return (raw.join(before, ["file_path", "block"])
                .select("file_path", (F.col("at") + F.col("shift")).cast("int").alias("line_no"),
-                       F.regexp_replace("value", r"\r$", "").alias("line"))
-               .where(F.trim(F.col("line")) != F.lit("")))
+                       F.regexp_replace("value", r"\r$", "").alias("line")))
 
 
-def read_manifest(spark, path: str) -> list[str]:
+def read_manifest(spark: SparkSession, path: str) -> list[str]:
     """The key paths of a manifest file ``{"jsonpaths": ["$['artist']", ...]}``, in column order."""
     return spark.read.schema("jsonpaths array<string>").json(path, multiLine=True, mode="FAILFAST").first()["jsonpaths"]
 
 
-def read_json_files(spark, prefix: str) -> DataFrame:
-    """Whole bodies of every file under a storage prefix, at any depth."""
-    return (spark.read.option("recursiveFileLookup", "true").text(prefix, wholetext=True)
-            .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body")))
+def read_json_files(spark: SparkSession, prefix: str) -> DataFrame:
+    """Whole bodies of every file under a storage prefix, at any depth and of any name."""
+    return _text_below(spark, prefix, wholetext=True).select("file_path", F.col("value").alias("body"))

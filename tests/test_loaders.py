@@ -151,7 +151,22 @@ def test_reads_nested_files_from_a_prefix(spark, scratch):
         f.write('{"ts":1}\n{"ts":2}\n\n{"ts":4}\n')
     lines = json_load.read_json_lines(spark, os.path.join(scratch, "logs"))
     assert sorted((r["line_no"], r["line"]) for r in lines.collect()) == [
-        (1, '{"ts":1}'), (2, '{"ts":2}'), (4, '{"ts":4}')]
+        (1, '{"ts":1}'), (2, '{"ts":2}'), (3, ""), (4, '{"ts":4}')]
+
+
+def test_reads_files_whose_names_spark_hides(spark, scratch):
+    names = ["a.json", "_b.json", "sub/_c/_d/e f.json", "sub/.g.json", "_h.json"]
+    for i, name in enumerate(names):
+        path = os.path.join(scratch, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as f:
+            f.write(f"{i}\n" * (i + 1))
+    lines = json_load.read_json_lines(spark, scratch).collect()
+    assert sorted((r["file_path"].split(scratch)[1][1:].replace("%20", " "), r["line_no"], r["line"]) for r in lines) == sorted(
+        (name, n + 1, str(i)) for i, name in enumerate(names) for n in range(i + 1))
+    assert {r["file_path"].split("/")[0] for r in lines} == {"file:"}
+    files = json_load.read_json_files(spark, scratch).collect()
+    assert sorted(r["body"] for r in files) == [f"{i}\n" * (i + 1) for i in range(5)]
 
 
 def test_lines_of_a_file_read_in_blocks_keep_their_numbers(spark, scratch):
@@ -167,7 +182,7 @@ def test_lines_of_a_file_read_in_blocks_keep_their_numbers(spark, scratch):
         got = sorted((r["file_path"][-1], r["line_no"], r["line"]) for r in found.collect())
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
-    assert got == sorted((name, i + 1, line) for name in "ab" for i, line in enumerate(lines) if line)
+    assert got == sorted((name, i + 1, line) for name in "ab" for i, line in enumerate(lines))
 
 
 def test_manifest_paths_parse():
