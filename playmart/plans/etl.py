@@ -44,7 +44,7 @@ STAGING_EXTRA = {"staging_events": ["file_path", "line_no"], "staging_songs": ["
 RAW_TEXT = {"staging_events": "line", "staging_songs": "body"}
 
 
-def _staging_rows(parsed: DataFrame, name: str) -> DataFrame:
+def staging_rows(parsed: DataFrame, name: str) -> DataFrame:
     """Parsed records as written: staging columns, lineage, and raw text kept only for failures."""
     text = RAW_TEXT[name]
     return parsed.select(*SPECS[name].columns, *STAGING_EXTRA[name],
@@ -125,7 +125,7 @@ def run_etl_quarantine(wh: Warehouse, src: RawSources) -> DataFrame:
     out: list[tuple[str, int, int]] = []
     batches: dict[str, str] = {}
     for name, parsed in parsed_sources(src).items():
-        batches[name], n_loaded, n_bad = wh.append_split(name, _staging_rows(parsed, name))
+        batches[name], n_loaded, n_bad = wh.append_split(name, staging_rows(parsed, name))
         out.append((name, n_loaded, n_bad))
     frames = _star_frames(wh.read_batch("staging_events", batches["staging_events"]),
                           wh.read_batch("staging_songs", batches["staging_songs"]))
@@ -177,7 +177,7 @@ def load_staging(wh: Warehouse, src: RawSources, name: str, quarantine: bool) ->
                 raise
             raise json_load.LoadError(f"{name} load failed; nothing was written") from exc
         return wh.read_batch(name, batch).select(*spec.columns)
-    batch, _, _ = wh.append_split(name, _staging_rows(parsed, name))
+    batch, _, _ = wh.append_split(name, staging_rows(parsed, name))
     return wh.read_batch(name, batch)
 
 

@@ -18,7 +18,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,17 +29,10 @@ from playmart.plans import star
 from playmart.plans.quality import file_day
 from playmart.schemas import STAGING_EVENTS, USERS
 from playmart.sources import json_load
+from playmart.sources.tables import read_if_stored
 from playmart.warehouse import Warehouse
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
-
-
 # ---------------------------------------------------------------- log files
 INTAKE_SCHEMA = T.StructType(STAGING_EVENTS.schema.fields + [
     T.StructField("file_path", T.StringType()), T.StructField("line_no", T.IntegerType()),
@@ -60,7 +52,7 @@ def intake_rows(parsed: DataFrame) -> DataFrame:
 
 def committed_lines(spark: SparkSession, intake: str) -> DataFrame | None:
     """Intake rows of all committed runs; None before the first."""
-    commits = _read_or_none(spark, f"{intake}/commits", T.StructType([_RUN]))
+    commits = read_if_stored(spark, f"{intake}/commits", T.StructType([_RUN]))
     if commits is None:
         return None
     rows = spark.read.schema(T.StructType([*INTAKE_SCHEMA.fields, _RUN])).parquet(f"{intake}/rows")
@@ -188,7 +180,7 @@ class UsersDimension:
         self.spark, self.root = spark, root.rstrip("/")
 
     def _log(self) -> DataFrame | None:
-        return _read_or_none(self.spark, f"{self.root}/log", _LOG_SCHEMA)
+        return read_if_stored(self.spark, f"{self.root}/log", _LOG_SCHEMA)
 
     def commits(self) -> list[tuple[int, str, str]]:
         log = self._log()

@@ -6,7 +6,9 @@ filters into each scan.
 """
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS
 
@@ -21,6 +23,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_if_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """A Parquet folder, or None where nothing has been written; any other fault is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def listen_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged app-log events, in staging column order."""
     return read_table(spark, data_dir, LISTEN_LOG).select(*STAGING_EVENTS.columns)

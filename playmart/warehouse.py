@@ -23,13 +23,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.operators.constraints import guard
 from playmart.schemas import CREATE_ORDER, SPECS, TableSpec
+from playmart.sources.tables import read_if_stored
 
 _POINTER_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
                                 T.StructField("generation", T.StringType())])
@@ -108,10 +108,7 @@ class Warehouse:
 
     # -- generations -------------------------------------------------------
     def _pointers(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_POINTER_SCHEMA).parquet(f"{self.root}/_generations")
-        except AnalysisException:
-            return None
+        return read_if_stored(self.spark, f"{self.root}/_generations", _POINTER_SCHEMA)
 
     def current(self) -> str | None:
         """The current generation, or None when there are no tables (read once, then tracked)."""
@@ -165,16 +162,14 @@ class Warehouse:
             raise RuntimeError("the warehouse has no tables; create or reset it first")
         return f"{self.root}/{g}/{_table_of(name)[0]}"
 
-    def _read_written(self, base: str, path: str) -> DataFrame:
-        schema = T.StructType(written_schema(base).fields + _PARTITIONS.fields)
-        return self.spark.read.schema(schema).parquet(path)
+    def _read_written(self, base: str, path: str) -> DataFrame | None:
+        return read_if_stored(self.spark, path, T.StructType(written_schema(base).fields + _PARTITIONS.fields))
 
     def read(self, name: str) -> DataFrame:
         """All rows of a table or side table."""
         base, accepted = _table_of(name)
-        try:
-            df = self._read_written(base, self.path(base))
-        except AnalysisException:
+        df = self._read_written(base, self.path(base))
+        if df is None:
             return self.spark.createDataFrame([], stored_schema(name))
         return df.where(F.col("accepted") == F.lit(accepted)).select(*stored_schema(name).names)
 
@@ -201,22 +196,16 @@ class Warehouse:
         never completed (a stop between the data commit and the ledger note)
         is scanned on its own; a batch whose write failed has no folder.
         """
-        try:
-            ledger = self.spark.read.schema(_ID_LEDGER).parquet(self._ledger_path())
-        except AnalysisException:
+        ledger = read_if_stored(self.spark, self._ledger_path(), _ID_LEDGER)
+        if ledger is None:
             return 0
-        per_batch = ledger.groupBy("batch").agg(F.max("max_id").alias("max_id")).collect()
-        tops = [r["max_id"] for r in per_batch if r["max_id"] is not None]
-        pending = [r["batch"] for r in per_batch if r["max_id"] is None]
+        per_batch = ledger.groupBy("batch").agg(F.max("max_id").alias("top"))
+        known, pending = per_batch.agg(F.max("top"), F.collect_list(F.when(F.col("top").isNull(), F.col("batch")))).first()
+        tops = [known]
         for batch in pending:
-            try:
-                top = self._read_written("songplays", f"{self.path('songplays')}/batch={batch}").agg(
-                    F.max("songplay_id")).first()[0]
-            except AnalysisException:
-                top = None
-            if top is not None:
-                tops.append(top)
-        return max(tops) + 1 if tops else 0
+            rows = self._read_written("songplays", f"{self.path('songplays')}/batch={batch}")
+            tops.append(None if rows is None else rows.agg(F.max("songplay_id")).first()[0])
+        return max((top + 1 for top in tops if top is not None), default=0)
 
     def _write_ids_batch(self, rows: DataFrame, batch: str) -> None:
         self._ledger_note(batch, None)
