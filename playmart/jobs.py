@@ -6,9 +6,11 @@ Spark evaluates them lazily when the caller collects or writes the result.
 """
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans import activity, checks, etl, incremental, predictive, quality, reports, star
+from playmart.plans import accounting, activity, checks, etl, incremental, listening, predictive, quality, reports, star
 from playmart.session import scratch_location
 from playmart.sources import json_load, tables
 from playmart.streaming import pipelines
@@ -386,6 +388,35 @@ def stream_dedup_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipelines.run_dedup_records(spark, tables.stream_path(data_dir, tables.LISTEN_LOG), out, ck)
 
 
+# Reports that relate plays to each other
+def artists_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each artist, the ten artists most often played in the same sessions."""
+    return listening.artists_played_together(_fact(spark, data_dir))
+
+
+def artist_fee_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly subscription fees split among artists, by each listener's own plays and pooled."""
+    return listening.artist_fee_shares(_fact(spark, data_dir))
+
+
+def plays_with_level_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each play with the level that the listener's latest upgrade or downgrade had put in force."""
+    return listening.plays_with_level_in_force(_events(spark, data_dir))
+
+
+def publish_anonymous_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table of plays for outside analysts; the secret behind its listener keys is drawn anew and kept nowhere."""
+    plays = listening.anonymous_plays(_fact(spark, data_dir), dim_users(spark, data_dir), secrets.token_hex(32))
+    path = scratch_location(spark, "anonymous_plays")
+    plays.write.parquet(path)
+    return spark.read.schema(plays.schema).parquet(path)
+
+
+def account_for_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every raw log line, counted per file."""
+    return accounting.line_fates(etl.parsed_sources(raw_sources(spark, data_dir)))
+
+
 # Learned reports
 def predict_level_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each recent listener changes level within two weeks."""

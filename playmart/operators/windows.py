@@ -76,3 +76,21 @@ def value_runs(df: DataFrame, key: str, ts: str, tie: str, value: str,
     return local.groupBy(key, "run_no").agg(
         F.max("__v")["v"].alias(value), F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"), F.sum("rows").cast("long").alias("rows"))
+
+
+def latest_so_far(df: DataFrame, key: str, ts: str, value: str, name: str, bucket_size: int = 86_400_000) -> DataFrame:
+    """Add ``name``: the greatest non-NULL ``value`` among a key's rows up to and including each row's ``ts``.
+
+    With values that begin with their time, that is the latest one.  Rows are
+    sorted per (key, time bucket of ``bucket_size`` ts units); what earlier
+    buckets leave comes from one summary row per bucket, so a key's rows never
+    go through one task.
+    """
+    rows = df.withColumn("__b", F.floor(F.col(ts) / F.lit(bucket_size)).cast("long"))
+    before = Window.partitionBy(key).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy(key, "__b").agg(F.max(value).alias("__top"))
+               .select(F.col(key).alias("__k"), F.col("__b").alias("__kb"), F.max("__top").over(before).alias("__carried")))
+    own = F.max(value).over(Window.partitionBy(key, "__b").orderBy(ts).rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return (rows.withColumn("__own", own)
+            .join(carried, F.col(key).eqNullSafe(F.col("__k")) & F.col("__b").eqNullSafe(F.col("__kb")))
+            .select(*df.columns, F.coalesce("__own", "__carried").alias(name)))
