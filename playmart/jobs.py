@@ -9,8 +9,9 @@ from __future__ import annotations
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playmart.plans import accounting, activity, checks, etl, incremental, listening, predictive, quality, reports, star
+from playmart.plans import accounting, activity, checks, erasure, etl, incremental, listening, predictive, quality, reports, star
 from playmart.session import scratch_location
 from playmart.sources import json_load, tables
 from playmart.streaming import pipelines
@@ -305,6 +306,17 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.full_refresh(_warehouse(spark, "full_refresh"), raw_sources(spark, data_dir))
 
 
+def erase_cancelled_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A warehouse of the staged tables, without the listeners who cancelled; rows of each table before and after."""
+    wh = _warehouse(spark, "erase_cancelled_listeners")
+    wh.reset()
+    nowhere = F.lit(None)
+    wh.append("staging_events", _events(spark, data_dir).select("*", nowhere, nowhere), validate=False)
+    wh.append("staging_songs", _songs(spark, data_dir).select("*", nowhere), validate=False)
+    etl.append_star(wh, wh.read("staging_events"), wh.read("staging_songs"))
+    return erasure.erase_cancelled_listeners(wh)
+
+
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both stored reports as one frame with report name and position."""
     events, songs = _events(spark, data_dir), _songs(spark, data_dir)

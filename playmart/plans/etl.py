@@ -115,6 +115,15 @@ def _star_rows_with_rules(wh: Warehouse, name: str, rows: DataFrame) -> DataFram
                            *star.FACT_COLUMNS, "rule")
 
 
+def append_star(wh: Warehouse, events: DataFrame, songs: DataFrame) -> list[tuple[str, int, int]]:
+    """Append the star rows of staged events and songs; (table, rows appended, rows that break a rule) of each."""
+    frames, out = _star_frames(events, songs), []
+    for name in APPEND_ORDER:
+        _, n_good, n_bad = wh.append_split(name, _star_rows_with_rules(wh, name, frames[name]))
+        out.append((name, n_good, n_bad))
+    return out
+
+
 def run_etl_quarantine(wh: Warehouse, src: RawSources) -> DataFrame:
     """Job that never stops on bad data; one row per target with appended and rejected counts.
 
@@ -127,11 +136,8 @@ def run_etl_quarantine(wh: Warehouse, src: RawSources) -> DataFrame:
     for name, parsed in parsed_sources(src).items():
         batches[name], n_loaded, n_bad = wh.append_split(name, staging_rows(parsed, name))
         out.append((name, n_loaded, n_bad))
-    frames = _star_frames(wh.read_batch("staging_events", batches["staging_events"]),
-                          wh.read_batch("staging_songs", batches["staging_songs"]))
-    for name in APPEND_ORDER:
-        _, n_good, n_bad = wh.append_split(name, _star_rows_with_rules(wh, name, frames[name]))
-        out.append((name, n_good, n_bad))
+    out += append_star(wh, wh.read_batch("staging_events", batches["staging_events"]),
+                       wh.read_batch("staging_songs", batches["staging_songs"]))
     return wh.spark.createDataFrame(out, QUARANTINE_RESULT_SCHEMA)
 
 

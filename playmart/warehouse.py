@@ -12,8 +12,8 @@ records, rows breaking a rule) are written by the same job under
 ``accepted=false``; they are read as the side tables ``<table>_quarantine``
 and ``<table>_rejects``.  Resetting starts a new, empty
 generation and points at it; the data of earlier generations is left in
-place for the storage's retention policy, so no job here deletes files.  A
-run that stops midway and is restarted from a reset therefore leaves the
+place for the storage's retention policy; only ``remove_superseded`` deletes
+files, and only those that the same run has made.  A run that stops midway and is restarted from a reset therefore leaves the
 same current tables as one clean run.
 
 One writer at a time is assumed; Parquet on object stores gives no atomic
@@ -22,6 +22,7 @@ multi-file commit.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,6 +106,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._generation: str | None = None
         self._known = False
+        self._made: set[str] = set()  # generations that this run has begun
 
     # -- generations -------------------------------------------------------
     def _pointers(self) -> DataFrame | None:
@@ -133,10 +135,15 @@ class Warehouse:
         A generation's tables are defined by their specs: a table folder
         appears with its first append, and a table without one reads as empty.
         """
-        generation = uuid.uuid4().hex[:16]
+        generation = self._begin()
         self._point_to(generation)
         return generation
 
+    def _begin(self) -> str:
+        generation = uuid.uuid4().hex[:16]
+        self._made.add(generation)
+        return generation
+
     def tables(self) -> list[str]:
         """Names of the tables in the current generation (none after a drop)."""
         return [] if self.current() is None else [s.name for s in CREATE_ORDER]
@@ -181,6 +188,39 @@ class Warehouse:
     def _write_batch(self, generation: str, name: str, df: DataFrame, batch: str, mode: str = "errorifexists") -> None:
         df.write.mode(mode).partitionBy("accepted").parquet(f"{self.root}/{generation}/{name}/batch={batch}")
 
+    def rewrite(self, keep: Callable[[str, DataFrame], DataFrame]) -> None:
+        """Replace every table by what ``keep(table, rows)`` leaves of its rows, diverted ones included.
+
+        The rows go to a new generation, which becomes the current one when all
+        are written, so a stopped call changes nothing.  Song-play ids continue
+        where they were.
+        """
+        old, new, next_id = self.require(), self._begin(), self.next_songplay_id()
+        for spec in CREATE_ORDER:
+            rows = self._read_written(spec.name, self.path(spec.name, old))
+            if rows is not None:
+                self._write_batch(new, spec.name, keep(spec.name, rows.drop("batch")), uuid.uuid4().hex[:16])
+        self.spark.createDataFrame([("before", next_id - 1)], _ID_LEDGER).coalesce(1).write.parquet(f"{self.root}/{new}/_songplay_ids")
+        self._point_to(new)
+
+    def remove_superseded(self) -> list[str]:
+        """Remove the files of generations that are no longer current, as far as this run has made them.
+
+        Returns the folders that earlier runs have left, which are for the
+        owner of the storage to remove.
+        """
+        self._known = False  # another writer may have gone on since
+        pointers = self._pointers()
+        known = set() if pointers is None else {r[0] for r in pointers.select("generation").distinct().collect() if r[0]}
+        old = (known | self._made) - {self.current()}
+        path_of = self.spark._jvm.org.apache.hadoop.fs.Path
+        for generation in old & self._made:
+            folder = path_of(f"{self.root}/{generation}")
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            self._made.discard(generation)
+            known.discard(generation)
+        return sorted(f"{self.root}/{g}" for g in known - {self.current()})
+
     # -- song-play ids ----------------------------------------------------------
     def _ledger_path(self) -> str:
         return f"{self.root}/{self.require()}/_songplay_ids"
