@@ -435,6 +435,11 @@ def predict_level_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictive.predict_level_change(_events(spark, data_dir))
 
 
+def level_change_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the level-change prediction in each of the last four weeks."""
+    return predictive.level_change_evaluation(_events(spark, data_dir))
+
+
 def recommend_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unplayed artists per listener from implicit ALS on play counts."""
     return predictive.recommend_artists(_fact(spark, data_dir))

@@ -1,6 +1,7 @@
 """Learned reports: held-out accuracy on made-up rows with a planted signal, and output properties."""
 import random
 
+import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -61,6 +62,23 @@ def test_recommendations_are_unplayed_and_ranked(spark, sf001):
     assert short.count() == 0
 
 
+def test_best_unplayed_equals_scoring_everything(spark):
+    """Made-up sparse factors; one listener has played nearly all artists, another nothing."""
+    draw = np.random.default_rng(3)
+    taste, features = (np.maximum(draw.normal(-0.3, 1, (n, 6)), 0).astype(np.float32) for n in (40, 500))
+    taste[:, 0] += 0.1
+    features[:, 0] += draw.random(500).astype(np.float32)
+    played = {(u, int(a)) for u in range(1, 40) for a in draw.choice(500, 20 * (u % 4) + 1, replace=False)} | {(7, a) for a in range(496)}
+    found = predictive.best_unplayed(
+        spark.createDataFrame([(u, t.tolist()) for u, t in enumerate(taste)], "uid int, taste array<float>"),
+        spark.createDataFrame([(a, f.tolist()) for a, f in enumerate(features)], "iid int, features array<float>"),
+        spark.createDataFrame(sorted(played), "uid int, iid int"), k=10, least=8).collect()
+    scores = taste.astype(float) @ features.T.astype(float)
+    for u in range(40):
+        want = sorted((a for a in range(500) if (u, a) not in played), key=lambda a: -scores[u, a])[:10]
+        assert [r["iid"] for r in sorted(found, key=lambda r: r["rank"]) if r["uid"] == u] == want
+
+
 def test_recommendations_pair_no_listener_with_every_artist(spark, sf0001):
     plan = explained(jobs.recommend_artists(spark, sf0001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
@@ -84,6 +102,30 @@ def test_level_changes_before_a_snapshot_are_counted_once(spark):
     assert got == {7: 1, 14: 2, 21: 3, 28: 3, 35: 3, 42: 3}
 
 
+def test_evaluation_flags_each_week_from_earlier_events_alone(spark):
+    rows = _level_change_rows()
+    last = max(r["ts"] for r in rows)
+    start = (last // DAY + 1) * DAY - 28 * DAY
+    found = predictive.level_change_evaluation(events(spark, rows)).orderBy("week_start").collect()
+    assert [(r["week_start"] - found[0]["week_start"]).days for r in found] == [7 * i for i in range(len(found))]
+    assert len({r["threshold"] for r in found}) == 1 and sum(r["flagged"] for r in found) > 0
+    for i, week in enumerate(found):
+        begin = start + i * 7 * DAY
+        level, changed, seen = {}, set(), set()
+        for r in sorted(rows, key=lambda r: (r["ts"], r["level"])):
+            if r["ts"] < begin:
+                level[r["userId"]] = r["level"]
+                seen.add(r["userId"])
+            elif r["ts"] < begin + 7 * DAY and level.get(r["userId"], r["level"]) != r["level"]:
+                changed.add(r["userId"])
+        assert (week["listeners"], week["changed"]) == (len(seen), len(changed))
+        assert week["precision"] == (week["correct"] / week["flagged"] if week["flagged"] else None)
+        assert week["recall"] == (week["correct"] / week["changed"] if week["changed"] else None)
+    other = [{**r, "level": "paid"} if r["ts"] >= start + 7 * DAY else r for r in rows]  # the second week and later
+    again = predictive.level_change_evaluation(events(spark, other)).orderBy("week_start").collect()
+    assert [r["flagged"] for r in again[:2]] == [r["flagged"] for r in found[:2]] and again[0]["threshold"] == found[0]["threshold"]
+
+
 def test_recommendations_recover_held_out_taste(spark):
     """Made-up fact rows: two taste groups over disjoint artists; one artist per listener is held out."""
     rng = random.Random(5)
