@@ -11,7 +11,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.plans import accounting, activity, checks, erasure, etl, incremental, listening, predictive, quality, reports, star
+from playmart.plans import accounting, activity, checks, erasure, etl, incremental, listening, paths, predictive, quality, reports, star
 from playmart.session import scratch_location
 from playmart.sources import json_load, tables
 from playmart.streaming import pipelines
@@ -31,8 +31,8 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    paths = json_load.manifest_paths(tables.log_manifest(spark, data_dir))
-    return json_load.parse_log_lines(tables.log_lines(spark, data_dir), paths)
+    keys = json_load.manifest_paths(tables.log_manifest(spark, data_dir))
+    return json_load.parse_log_lines(tables.log_lines(spark, data_dir), keys)
 
 
 # Star schema
@@ -369,9 +369,9 @@ def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
 
 def stream_log_files_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming load of raw log files with quarantine."""
-    paths = json_load.manifest_paths(tables.log_manifest(spark, data_dir))
+    keys = json_load.manifest_paths(tables.log_manifest(spark, data_dir))
     out, ck = _stream_dirs(spark, "stream_log_files_to_staging")
-    return pipelines.run_log_ingest(spark, tables.stream_path(data_dir, tables.LOG_LINES), paths, out, ck)
+    return pipelines.run_log_ingest(spark, tables.stream_path(data_dir, tables.LOG_LINES), keys, out, ck)
 
 
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -416,6 +416,11 @@ def plays_with_level_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     return listening.plays_with_level_in_force(_events(spark, data_dir))
 
 
+def paths_to_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of pages that often lead to an upgrade within a session."""
+    return paths.paths_to_upgrade(_events(spark, data_dir))
+
+
 def publish_anonymous_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of plays for outside analysts; the secret behind its listener keys is drawn anew and kept nowhere."""
     plays = listening.anonymous_plays(_fact(spark, data_dir), dim_users(spark, data_dir), secrets.token_hex(32))
