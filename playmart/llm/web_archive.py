@@ -5,16 +5,16 @@ a response and the others are revisits that refer to it.  Spark's own text
 writer and reader move the records, so archives may lie in any storage that
 Spark reaches and a task that is run again leaves no half-written file.
 
-The captures read from the archives are sorted locally into runs.  Each run is
-cut where the global order is cut, and each range of that order merges its
-slices of all runs with a loser tree.
+The captures read from the archives are sorted locally into runs.  Spark deals
+ranges of the global order out to tasks, and each range merges its parts of all
+runs with a loser tree.
 """
 from __future__ import annotations
 
 import base64
 import hashlib
-from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,6 +75,8 @@ def parse_records(fragments: Iterable[tuple[str, bytes]]) -> Iterator[tuple[str,
     """
     file, held = None, b""
     for source, part in fragments:
+        if held.strip() and source != file:
+            raise ValueError(f"the last record of {file} is cut off")
         held = held + _MARK + part if held and source == file else part
         file = source
         head, gap, block = held.partition(b"\r\n\r\n")
@@ -85,10 +87,12 @@ def parse_records(fragments: Iterable[tuple[str, bytes]]) -> Iterator[tuple[str,
         if len(block) >= n:
             yield source, fields, block[:n]
             held = b""
+    if held.strip():
+        raise ValueError(f"the last record of {file} is cut off")
 
 
 def _captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = lambda x: int(x[len("<urn:capture:"):-1] or -1) if x else None
+    number = lambda x: int(x[len("<urn:capture:"):-1]) if x and x != "<urn:capture:>" else None
     fragments = ((f, v) for b in batches for f, v in zip(b.column("file").to_pylist(), b.column("value").to_pylist()))
     rows: list[dict] = []
     names = [c.split()[0] for c in CAPTURE.split(", ")]
@@ -101,8 +105,7 @@ def _captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size = int(http.rpartition(b"Content-Length: ")[2])
         elif base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
             raise ValueError(f"payload of {fields['WARC-Record-ID']} in {file} does not match its digest")
-        own = number(fields["WARC-Record-ID"])
-        rows.append(dict(zip(names, (fields.get("WARC-Target-URI"), fields["WARC-Date"], None if own == -1 else own,
+        rows.append(dict(zip(names, (fields.get("WARC-Target-URI"), fields["WARC-Date"], number(fields["WARC-Record-ID"]),
                                      fields["WARC-Type"], size, digest, number(fields.get("WARC-Refers-To")), file))))
         if len(rows) == 4096:
             yield pa.RecordBatch.from_pylist(rows, schema)
@@ -160,40 +163,34 @@ def _order(row: dict) -> tuple:
     return row["url_key"], row["captured_at"], row["id"] is not None, row["id"] or 0
 
 
-def _slices(cuts: list[tuple]):
-    """Runs cut at the range bounds: a row for each slice, holding its captures in order."""
+def _merged(at_once: int):
+    """The captures of one range in order; they arrive as pieces of sorted runs, one after the other."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for n, batch in enumerate(batches):
-            held: dict[tuple, list[dict]] = {}
-            for r in batch.to_pylist():
-                held.setdefault((bisect_right(cuts, _order(r)), r["file"]), []).append(r)
-            kind = pa.list_(pa.struct([(f.name, f.type) for f in batch.schema]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([k[0] for k in held], pa.int32()), pa.array([f"{k[1]} {n:08}" for k in held], pa.string()),
-                 pa.array(list(held.values()), kind)], names=["range", "run", "captures"])
+        runs: list[list[tuple]] = []
+        kind, last = None, None
+        for batch in batches:
+            kind = batch.schema
+            for row in batch.to_pylist():
+                key = _order(row)
+                if last is None or key < last:
+                    runs.append([])
+                runs[-1].append((key, (len(runs), len(runs[-1])), row))
+                last = key
+        merged = ({**runs[j - 1][i][2], "position": n} for n, (_, (j, i)) in enumerate(
+            merge_runs([[(key, place) for key, place, _ in own] for own in runs]) if runs else ()))
+        while rows := list(islice(merged, at_once)):
+            yield pa.RecordBatch.from_pylist(rows, kind.append(pa.field("position", pa.int64())))
     return run
 
 
-def _merge(slices: pa.Table) -> pa.Table:
-    runs = [[(_order(r), i, r) for i, r in enumerate(own)] for own in slices.column("captures").to_pylist()]
-    tagged = [[(key, (j, i)) for key, i, _ in run] for j, run in enumerate(runs)]
-    merged = [runs[j][i][2] for _, (j, i) in merge_runs(tagged)]
-    rows = pa.Table.from_pylist(merged, pa.schema(list(slices.schema.field("captures").type.value_type)))
-    return (rows.append_column("range", pa.array([slices.column("range")[0].as_py()] * len(merged), pa.int32()))
-            .append_column("position", pa.array(range(len(merged)), pa.int64())))
-
-
 def capture_history(captures: DataFrame, at_once: int = 20_000) -> DataFrame:
     """All captures in the order of URL key, time and id: by ``range``, then by ``position`` within it.
 
-    Ranges hold about ``at_once`` captures each.  They are cut by URL, time and
-    id together, so a page with very many captures spreads over several.
+    Each input partition is sorted into a run.  Spark cuts the runs into ranges
+    of about ``at_once`` captures, by URL, time and id together, so a page with
+    very many captures spreads over several; each range merges its runs.
     """
     runs = stored(captures.sortWithinPartitions(*_KEY), "capture-runs")
-    total = runs.count()
-    parts = total // at_once + 1
-    some = runs.select(*_KEY).sample(min(1.0, 200 * parts / max(total, 1)), seed=1).collect()  # only balances ranges
-    keys = sorted(_order(r.asDict()) for r in some)
-    cuts = [keys[len(keys) * i // parts] for i in range(1, parts)] if keys else []
-    return (runs.mapInArrow(_slices(cuts), f"range int, run string, captures array<{runs.schema.simpleString()}>")
-            .groupBy("range").applyInArrow(_merge, f"{CAPTURE}, range int, position bigint"))
+    parts = runs.count() // at_once + 1
+    dealt = runs.repartitionByRange(parts, *_KEY).withColumn("range", F.spark_partition_id())
+    return dealt.mapInArrow(_merged(4096), f"{CAPTURE}, range int, position bigint")

@@ -247,6 +247,8 @@ def test_a_mark_inside_a_block_does_not_end_it():
     raw = b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block)
     parts = [("f", x) for x in (raw * 2).split(b"WARC/1.")]
     assert [b for _, _, b in parse_records(parts)] == [block, block]
+    with pytest.raises(ValueError, match="cut off"):
+        list(parse_records([*parts[:-1], (parts[-1][0], parts[-1][1][:-9])]))
 
 
 def test_url_rules_choose_the_longest_that_fits(spark):
