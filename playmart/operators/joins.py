@@ -9,6 +9,7 @@ split at run time by the adaptive skew-join rule.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def match_songs(plays: DataFrame, songs: DataFrame,
@@ -47,3 +48,18 @@ def null_safe_anti_join(left: DataFrame, right: DataFrame, cols: list[str]) -> D
         e = left[c].eqNullSafe(r[c])
         cond = e if cond is None else cond & e
     return left.join(r, cond, "left_anti")
+
+
+def spread_join(rows: DataFrame, table: DataFrame, keys: list[tuple[str, str]], spread: int = 16) -> DataFrame:
+    """Inner equality join in which the rows of one key go to up to ``spread`` tasks.
+
+    For streams, whose joins adaptive execution does not split: each row draws
+    one of ``spread`` numbers by its contents, and ``table`` is there once for
+    each number.
+    """
+    numbered = rows.withColumn("__part", F.pmod(F.xxhash64(*rows.columns), F.lit(spread)).cast("int"))
+    copies = table.withColumn("__copy", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    cond = numbered["__part"] == copies["__copy"]
+    for left, right in keys:
+        cond &= numbered[left] == copies[right]
+    return numbered.join(copies, cond).drop("__part", "__copy")

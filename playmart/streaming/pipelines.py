@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.functions.time import epoch_ms_to_timestamp, floor_seconds
+from playmart.operators.joins import spread_join
 from playmart.plans import star
 from playmart.plans.incremental import INTAKE_SCHEMA, intake_rows
 from playmart.schemas import STAGING_EVENTS
@@ -86,7 +87,7 @@ def build_songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
         F.col("userId").alias("user_id"), "level", F.col("sessionId").alias("session_id"),
         "location", F.col("userAgent").alias("user_agent"))
     s = songs.select("artist_name", "title", "song_id", "artist_id").distinct()
-    matched = p.join(s, (p["artist"] == s["artist_name"]) & (p["song"] == s["title"]))
+    matched = spread_join(p, s, [("artist", "artist_name"), ("song", "title")])
     return matched.select(*star.FACT_COLUMNS).dropDuplicates(star.FACT_COLUMNS)
 
 
@@ -101,8 +102,8 @@ def build_evening_artist_counts(events: DataFrame, songs: DataFrame, first_hour:
                                 last_hour: int = 23) -> DataFrame:
     fact = build_songplays(events, songs)
     evening = fact.where(F.hour("start_time").between(first_hour, last_hour))
-    artists = star.dim_artists(songs).select("artist_id", "name")
-    return evening.join(artists, "artist_id").groupBy("name").agg(F.count(F.lit(1)).alias("songplays"))
+    artists = star.dim_artists(songs).select(F.col("artist_id").alias("id"), "name")
+    return spread_join(evening, artists, [("artist_id", "id")]).groupBy("name").agg(F.count(F.lit(1)).alias("songplays"))
 
 
 _COUNTS_LOG = T.StructType([T.StructField("name", T.StringType()), T.StructField("songplays", T.LongType()),

@@ -3,6 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import spread_join
 from playmart.plans import reports, star
 from playmart.sources import tables
 from playmart.streaming import pipelines
@@ -105,3 +106,21 @@ def test_log_in_arrival_order_over_two_runs(spark, sf001, scratch):
     assert _sorted(fact) == _sorted(star.songplay_rows(ev, sg), star.FACT_COLUMNS)
     assert _sorted(dedup) == _sorted(ev.distinct())
     assert dedup.count() == ev.distinct().count() < ev.count()
+
+
+def test_plays_of_one_song_spread_over_tasks(spark):
+    """Made-up rows, half of them of one song."""
+    rows = spark.range(4000).selectExpr("id", "if(id % 2 = 0, 'hit', cast(id % 50 as string)) as song")
+    songs = spark.createDataFrame([("hit", 1), ("hit", 2), *((str(i), i) for i in range(0, 40))], "title string, n int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = spread_join(rows, songs, [("song", "title")])
+        want = rows.join(songs, F.col("song") == F.col("title"))
+        assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, want.collect()))
+        tasks = joined.where("song = 'hit'").groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(tasks) >= 4 and max(r["count"] for r in tasks) < 2000
