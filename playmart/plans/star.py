@@ -10,11 +10,11 @@ pushed into the scan.
   aggregation before the shuffle).
 * ``dim_time``: distinct play seconds with calendar fields, computed after
   the distinct so each second is expanded once.
-* ``fact_songplays``: plays joined to songs on (artist, title), then distinct
-  on the eight fact columns.  Repeated catalog rows are not removed first:
-  that would shuffle the catalog once more, and the rows they duplicate are
-  identical within a task, so partial aggregation drops them before the
-  distinct's shuffle.  Join strategy is left to adaptive execution.
+* ``fact_songplays``: plays joined to distinct catalog matches on (artist,
+  title), then distinct on the eight fact columns.  Few joined rows repeat, so
+  they are shuffled as they come: collecting them before the shuffle would hold
+  all plays of a popular song in one task.  Join strategy is left to adaptive
+  execution.
 """
 from __future__ import annotations
 
@@ -72,8 +72,8 @@ def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
         "artist", "song", epoch_ms_to_timestamp("ts").alias("start_time"),
         F.col("userId").alias("user_id"), "level", F.col("sessionId").alias("session_id"),
         "location", F.col("userAgent").alias("user_agent"))
-    s = songs.select("artist_name", "title", "song_id", "artist_id")
-    return match_songs(p, s).select(*FACT_COLUMNS).distinct()
+    s = songs.select("artist_name", "title", "song_id", "artist_id").distinct()
+    return match_songs(p, s).select(*FACT_COLUMNS).repartition(*FACT_COLUMNS).distinct()
 
 
 def fact_order() -> list:

@@ -1,10 +1,12 @@
 """Edge cases of the star transforms and reports on small hand-made inputs."""
 import datetime as dt
+import re
 
 from playmart.plans import reports, star
 from playmart.operators.keys import dense_ids, fast_ids
 from pyspark.sql import functions as F
 from tests.builders import events, ms, songs
+from tests.helpers import explained
 
 
 def test_milliseconds_drop_before_dedup_and_zone_is_ignored(spark):
@@ -108,3 +110,13 @@ def test_fact_row_without_its_song_is_reported_as_orphan(spark):
     orphans = [(r["table_name"], r["column_name"], r["key_value"], r["rows"])
                for r in checks.orphan_key_report(rows).collect()]
     assert orphans == [("songplays", "song_id", "SO1", 1)]
+
+
+def test_plays_of_one_song_are_not_collected_in_the_task_that_joins_them(spark):
+    ev = events(spark, [dict(artist="A", song="T", ts=i * 1000) for i in range(50)] * 2)
+    fact = star.songplay_rows(ev, songs(spark, [{}, {}]))
+    assert fact.count() == 50
+    steps = re.findall(r"^[ :+*()\d-]*([A-Z]\w+)", explained(fact), re.M)
+    join = next(i for i, step in enumerate(steps) if step.endswith("Join"))
+    shuffle = max(i for i, step in enumerate(steps[:join]) if step == "Exchange")
+    assert "HashAggregate" not in steps[shuffle:join]
