@@ -13,6 +13,8 @@ enforcing them, so the engine enforces the row rules itself:
 """
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,13 +86,22 @@ def duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
                          key_text(F.col(key), dtype).alias("key_value"), "rows")
 
 
-def orphan_keys(child: DataFrame, table: str, column: str, parent: DataFrame,
-                parent_column: str) -> DataFrame:
-    """Non-NULL child key values with no parent row: table_name, column_name, key_value, rows."""
-    dtype = dict(child.dtypes)[column]
-    counts = (child.where(F.col(column).isNotNull())
-                   .groupBy(F.col(column)).agg(F.count(F.lit(1)).alias("rows")))
-    parents = parent.select(F.col(parent_column).alias("__pk")).where(F.col("__pk").isNotNull()).distinct()
-    missing = counts.join(parents, counts[column] == parents["__pk"], "left_anti")
-    return missing.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                          key_text(F.col(column), dtype).alias("key_value"), "rows")
+def orphan_keys(child: DataFrame, table: str, keys: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Non-NULL child key values with no parent row: table_name, column_name, key_value, rows.
+
+    ``keys`` holds (column, parent rows, parent column) for each foreign key.
+    All of them are counted in one pass over the child rows.
+    """
+    def values(rows: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+        texts = [F.struct(F.lit(name).alias("column_name"), F.col(c).cast("string").alias("value")) for name, c in pairs]
+        return rows.select(F.explode(F.array(*texts)).alias("k")).select("k.*").where(F.col("value").isNotNull())
+
+    counts = (values(child, [(column, column) for column, _, _ in keys])
+              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
+    parents = reduce(DataFrame.union, [values(parent, [(column, c)]) for column, parent, c in keys]).distinct()
+    text = F.col("value")
+    for column, dtype in child.dtypes:
+        if dtype.startswith("timestamp"):
+            text = F.when(F.col("column_name") == column, key_text(F.col("value").try_cast(dtype), dtype)).otherwise(text)
+    return counts.join(parents, ["column_name", "value"], "left_anti").select(
+        F.lit(table).alias("table_name"), "column_name", text.alias("key_value"), "rows")

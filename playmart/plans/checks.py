@@ -32,11 +32,9 @@ def duplicate_key_report(star: dict[str, DataFrame]) -> DataFrame:
 def orphan_key_report(star: dict[str, DataFrame]) -> DataFrame:
     """Child key values with no parent among the rule-passing dimension rows."""
     valid = {name: split_rejects(df, SPECS[name])[0] for name, df in star.items() if name != "songplays"}
-    frames = []
-    for child in ("songplays", "songs"):
-        for column, parent, parent_column in SPECS[child].foreign_keys:
-            frames.append(orphan_keys(star[child], child, column, valid[parent], parent_column))
-    return _union(frames)
+    return _union([orphan_keys(star[child], child, [(column, valid[parent], parent_column)
+                                                    for column, parent, parent_column in SPECS[child].foreign_keys])
+                   for child in ("songplays", "songs")])
 
 
 # Expected-result SQL (DuckDB); built from the star transforms' SQL.

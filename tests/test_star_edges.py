@@ -3,6 +3,7 @@ import datetime as dt
 import re
 
 from playmart.plans import reports, star
+from playmart.operators.constraints import orphan_keys
 from playmart.operators.keys import dense_ids, fast_ids
 from pyspark.sql import functions as F
 from tests.builders import events, ms, songs
@@ -120,3 +121,15 @@ def test_plays_of_one_song_are_not_collected_in_the_task_that_joins_them(spark):
     join = next(i for i, step in enumerate(steps) if step.endswith("Join"))
     shuffle = max(i for i, step in enumerate(steps[:join]) if step == "Exchange")
     assert "HashAggregate" not in steps[shuffle:join]
+
+
+def test_orphans_of_all_keys_come_from_one_pass_over_the_child_rows(spark):
+    child = spark.range(6).selectExpr("timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, 0, id div 2) as at",
+                                      "if(id = 0, null, id % 3) as n")
+    times = spark.createDataFrame([("2024-01-01 00:00:01",)], "t string").selectExpr("cast(t as timestamp_ntz) as t")
+    numbers = spark.createDataFrame([(1,), (None,)], "m bigint")
+    found = orphan_keys(child, "plays", [("at", times, "t"), ("n", numbers, "m")])
+    assert len(re.findall(r"\bRange \(", explained(found))) == 1
+    assert sorted(map(tuple, found.collect())) == [
+        ("plays", "at", "2024-01-01 00:00:00", 2), ("plays", "at", "2024-01-01 00:00:02", 2),
+        ("plays", "n", "0", 1), ("plays", "n", "2", 2)]
