@@ -124,3 +124,11 @@ def test_plays_of_one_song_spread_over_tasks(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert len(tasks) >= 4 and max(r["count"] for r in tasks) < 2000
+
+
+def test_files_that_wait_are_read_in_one_batch(spark, scratch):
+    from tests.builders import events
+    src, out, ck = (os.path.join(scratch, name) for name in ("in", "out", "ck"))
+    _write_parts(None, src, [events(spark, [dict(ts=i), dict(ts=0)]) for i in range(4)])
+    assert pipelines.run_dedup_records(spark, src + "/*", out, ck).count() == 4
+    assert [name for name in os.listdir(os.path.join(ck, "commits")) if name.isdigit()] == ["0"]
