@@ -132,3 +132,19 @@ def test_files_that_wait_are_read_in_one_batch(spark, scratch):
     _write_parts(None, src, [events(spark, [dict(ts=i), dict(ts=0)]) for i in range(4)])
     assert pipelines.run_dedup_records(spark, src + "/*", out, ck).count() == 4
     assert [name for name in os.listdir(os.path.join(ck, "commits")) if name.isdigit()] == ["0"]
+
+
+def test_seen_rows_are_kept_as_digests_on_disk(spark, scratch):
+    """Rows that differ only in where a NULL stands are distinct; the caller's settings stay as they were."""
+    from tests.builders import events
+    src, out, ck = (os.path.join(scratch, name) for name in ("in", "out", "ck"))
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    rows = [dict(artist="a", song=None), dict(artist=None, song="a"), dict(artist=None, song=None), dict(artist="a" * 9000)]
+    _write_parts(None, src, [events(spark, rows * 2)])
+    assert pipelines.run_dedup_records(spark, src + "/*", out, ck).count() == 4
+    assert spark.conf.get(key, None) == before
+    with open(os.path.join(ck, "offsets", "0")) as f:
+        assert "RocksDBStateStoreProvider" in f.read()
+    kept = spark.read.format("statestore").load(ck).select("key.*")
+    assert [kind for _, kind in kept.dtypes] == ["bigint", "bigint"] and kept.count() == 4
