@@ -79,6 +79,21 @@ def test_best_unplayed_equals_scoring_everything(spark):
         assert [r["iid"] for r in sorted(found, key=lambda r: r["rank"]) if r["uid"] == u] == want
 
 
+def test_best_unplayed_over_several_passes_stores_no_pairs(spark):
+    """Made-up factors; 50 artists in passes of 8."""
+    draw = np.random.default_rng(4)
+    taste, features = (draw.random((n, 3)).astype(np.float32) for n in (12, 50))
+    found = predictive.best_unplayed(
+        spark.createDataFrame([(u, t.tolist()) for u, t in enumerate(taste)], "uid int, taste array<float>"),
+        spark.createDataFrame([(a, f.tolist()) for a, f in enumerate(features)], "iid int, features array<float>"),
+        spark.createDataFrame([(0, 3)], "uid int, iid int"), k=5, least=4, most_blocks=2)
+    assert "Join" not in explained(found)
+    scores = taste.astype(float) @ features.T.astype(float)
+    scores[0, 3] = -1
+    want = {(u, int(a), i + 1) for u in range(12) for i, a in enumerate(np.argsort(-scores[u])[:5])}
+    assert {(r["uid"], r["iid"], r["rank"]) for r in found.collect()} == want
+
+
 def test_recommendations_pair_no_listener_with_every_artist(spark, sf0001):
     plan = explained(jobs.recommend_artists(spark, sf0001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
