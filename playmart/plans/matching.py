@@ -31,6 +31,8 @@ def suggested_songs(events: DataFrame, songs: DataFrame) -> DataFrame:
     typed = (plays(events).where("artist is not null and song is not null").groupBy("artist", "song")
              .agg(F.count(F.lit(1)).alias("plays")))
     unmatched = typed.join(catalog, (F.col("artist") == F.col("artist_name")) & (F.col("song") == F.col("title")), "left_anti")
+    # Few bytes, but each row is compared with many songs: spread over all tasks, which adaptive execution then leaves apart.
+    unmatched = unmatched.repartition(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     parts = (catalog.select("*", *_plain("artist_name", "title")).withColumn("m", F.length("text"))
              .withColumn("tau", F.explode(F.expr("sequence((m - 1) div 11, (m - 1) div 9)")))  # edits that texts of near length allow
@@ -47,8 +49,11 @@ def suggested_songs(events: DataFrame, songs: DataFrame) -> DataFrame:
               .where(f"greatest(0, {_START} - i, {shift} - (tau - i)) <= least(n - {_LENGTH}, {_START} + i, {shift} + (tau - i))")
               .withColumn("place", F.explode(F.expr(places)))
               .withColumn("part", F.expr(f"substring(text, int(place) + 1, int({_LENGTH}))")))
-    distance = F.levenshtein("a", "found_a") + F.levenshtein("t", "found_t")
-    near = wanted.join(parts, ["m", "tau", "i", "part"]).withColumn("distance", distance).where("distance <= tau")
+    # With a limit, only edits near the diagonal are tried; beyond the limit the distance is -1.
+    near = (wanted.join(parts, ["m", "tau", "i", "part"])
+            .withColumn("of_title", F.expr("levenshtein(t, found_t, int(tau))")).where("of_title >= 0")
+            .withColumn("of_artist", F.expr("levenshtein(a, found_a, int(tau - of_title))")).where("of_artist >= 0")
+            .withColumn("distance", F.col("of_title") + F.col("of_artist")))
     best = near.groupBy("artist", "song").agg(F.max("plays").alias("plays"), F.min(F.struct("distance", "found")).alias("best"))
     return best.select("artist", "song", "plays", F.col("best.found.artist_name").alias("suggested_artist"),
                        F.col("best.found.title").alias("suggested_title"), F.col("best.distance").alias("distance"))

@@ -3,6 +3,7 @@ import random
 
 from playmart.plans.matching import suggested_songs
 from tests.builders import events
+from tests.helpers import explained
 
 
 def edits(a: str, b: str) -> int:
@@ -41,3 +42,10 @@ def test_suggestions_equal_a_comparison_with_every_song(spark):
                 want[a, t] = (played.count((a, t)), best[1], best[2], best[0])
     found = suggested_songs(events(spark, rows), songs).collect()
     assert {(r["artist"], r["song"]): tuple(r[2:]) for r in found} == want and len(found) == len(want) > 40
+
+
+def test_comparisons_are_spread_over_all_tasks(spark):
+    rows = events(spark, [dict(artist=f"Artist {i}", song="Midnigt train") for i in range(100)])  # made-up typing error
+    catalog = spark.createDataFrame([(f"Artist {i}", "Midnight train") for i in range(100)], "artist_name string, title string")
+    found = suggested_songs(rows, catalog)
+    assert "REPARTITION_BY_NUM" in explained(found) and found.where("distance = 1").count() == 100
