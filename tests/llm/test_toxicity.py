@@ -71,6 +71,25 @@ def test_held_out_texts_are_told_apart(spark):
     assert np.mean([f["flagged"] == toxic for toxic, f in held]) > 0.95
 
 
+def test_all_labelled_texts_are_learned(spark):
+    # Made-up texts of one word each, so that the net learns each word that it is shown.
+    docs = spark.range(12000).selectExpr("id as doc_id", "concat('zz', id, 'x') as text", "'en' as lang", "int(id % 8 = 0) as toxic")
+    start, table = TextNet.new().table, fit(docs, docs.select("doc_id", "toxic"), F.lit(True)).net.table
+    shown = docs.where("pmod(xxhash64(doc_id), 6) <> 5").toPandas()["text"]
+    rows, _ = WordRows()(*text_bytes(pa.array(shown)))
+    assert len(rows) == len(shown) > 9000
+    assert np.mean((table[rows[:, :2]] != start[rows[:, :2]]).any(axis=(1, 2))) > 0.9
+
+
+def test_gradients_of_long_texts_do_not_depend_on_the_blocks():
+    draw = np.random.default_rng(4)
+    texts = [draw.integers(1, 5000, (n, 3)).astype(np.uint16) for n in (70, 0, 3, 16, 1)]
+    labels, net = np.array([1, 0, 1, 0, 1], np.float32), TextNet.new()
+    (whole, offset), (parts, other) = net.gradients(texts, labels), net.gradients(texts, labels, block=16)
+    assert offset == pytest.approx(other, abs=1e-6)
+    assert all(np.allclose(a, b, atol=1e-6) for a, b in zip(whole, parts))
+
+
 def test_thresholds_by_language():
     scores = np.array([0.9, 0.8, 0.3, 0.2, 0.4, 0.35, 0.1, 0.05])
     labels = np.array([1, 1, 0, 0, 1, 1, 0, 0])
