@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import passage_dedup
-from playmart.llm.near_duplicates import edit_similarity, near_duplicates, one_of_each
+from playmart.llm.near_duplicates import (
+    edit_similarity,
+    near_duplicates,
+    one_of_each,
+    possible_links,
+    word_profiles,
+)
 from playmart.llm.packing import packed_sequences
 from playmart.llm.phrase_index import benchmark_matches, phrase_index, without_benchmark
 from playmart.llm.quality_rules import COUNTS, good_documents, quality_verdicts
@@ -40,6 +46,38 @@ def test_near_duplicates_find_copies_and_edits_only(docs):
     assert sum(r["keeper"] for r in found if r["class_id"] == 0) == 1
 
 
+def test_near_duplicates_find_every_pair_within_one_group(spark):
+    # Made-up texts: all share 60 of 90 words, and so their sketches, but only pairs of them are near copies.
+    rng, shared, rows = random.Random(5), [f"shared{i}" for i in range(60)], []
+    for i in range(12):
+        own = [f"own{i}x{j}" for j in range(30)]
+        rows.append((2 * i, " ".join(shared + own)))
+        for j in rng.sample(range(30), 3):
+            own[j] = f"changed{i}x{j}"
+        rows.append((2 * i + 1, " ".join(shared + own)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    classes = {r["id"]: r["class_id"] for r in near_duplicates(docs, shingle=1, sketches=2, picks=1).collect()}
+    assert classes == {i: i - i % 2 for i in range(24)}
+
+
+def test_pairs_that_may_be_links_include_all_links():
+    rng = random.Random(6)
+    texts = [[rng.randrange(40) for _ in range(rng.choice([0, 1, 9, 10, 12, 600]))] for _ in range(60)]
+    texts += [[w if rng.random() > 0.1 else 99 for w in text] for text in texts] + [[7] * 900, [7] * 1000, [8] * 900]
+    words = np.array([w for text in texts for w in text], np.uint64)
+    first = np.cumsum([0, *map(len, texts)])
+    part = np.arange(len(texts)) % 2
+    for parts in (0 * part, part):
+        i, j = possible_links(word_profiles(words, first), np.diff(first), np.arange(len(texts)), parts, 0.8)
+        found = {(min(p), max(p)) for p in zip(i.tolist(), j.tolist())}
+        links = {(a, b) for b in range(len(texts)) for a in range(b) if (parts is not part or part[a] != part[b])
+                 and texts[a] and edit_similarity(np.array(texts[a]), np.array(texts[b]), 0.8)}
+        assert links <= found and (120, 121) in found and (120, 122) not in found
+        i, j = possible_links(word_profiles(words, first), np.diff(first), np.arange(len(texts)), parts, 0.8, spanning=True)
+        few = {(min(p), max(p)) for p in zip(i.tolist(), j.tolist())}
+        assert few <= found and 0 < len(few) < len(texts)
+
+
 def test_near_duplicates_find_nearly_all_pairs_just_above_the_similarity(spark):
     """Made-up pairs of texts that differ in 18 of 100 words."""
     draw, texts = random.Random(5), []
