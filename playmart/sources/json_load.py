rerun_etl_append: test the shape of raw records by a cheaper pattern

Symptom: Loading 320,400 log lines twice took most of the CPU time of the query, about 19 seconds for each load.
Evidence: Of the parts of a load run alone, the pattern that tests for one JSON object took 16 seconds, reading the JSON 2 and quoting its numbers 4; Java steps over a character class such as [\s\S] one slow test at a time.
Fix: The pattern uses "." in its mode for all characters, which accepts the same texts.
Effect: at 1 GB of input CPU 1203 -> 815 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 38 -> 17 s, peak JVM execution memory of a task 260 -> 260 MB; at 6 GB of input CPU 6055 -> 2533 s, shuffle 10.24 -> 10.24 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 4.40 GB, longest task 123 -> 49 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 953 -> 705 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 260 -> 260 MB.

@@ -31,8 +31,9 @@ from playmart.functions.json import json_path_key, quote_bare_numbers
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, TableSpec
 
 _CORRUPT = "__corrupt"
-# One JSON object, possibly surrounded by whitespace and written over lines.
-_OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
+# One JSON object, possibly surrounded by whitespace and written over lines.  Java steps over "." much faster than over a
+# class such as [\s\S], which means the same here.
+_OBJECT_SHAPE = r"(?s)^\s*\{.*\}\s*$"
 _STRICT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from playmart.schemas import STAGING_EVENTS, STAGING_SONGS
 from playmart.sources import json_load, tables
+from tests.helpers import explained
 
 INT_RE = re.compile(r"\s*[+-]?\d+\s*")
 
@@ -213,3 +214,12 @@ def test_manifest_values_keep_their_written_text(spark):
     rows = spark.createDataFrame([('{"ts":1,"registration":1739055280698.0,"page":"a\\/b"}',)], "line string")
     got = json_path_values(rows, "line", ["$['registration']", "$['page']", "$['ts']", "$['none']"]).first()
     assert tuple(got)[1:] == ("1739055280698.0", "a/b", "1", None)
+
+
+def test_objects_over_several_lines_load_by_a_cheap_pattern(spark):
+    """Made-up song files; a class such as [\\s\\S] took most of the time of a load."""
+    files = spark.createDataFrame([("a", '\n {"song_id":\n"S",\r\n"title":"x y"}\n\t'), ("b", '["S"]\n'), ("c", None), ("d", "")], "file_path string, body string")
+    parsed = json_load.parse_song_files(files)
+    assert r"[\s\S]" not in explained(parsed)
+    assert {r["file_path"]: (r["title"], r["reason"] is None) for r in parsed.collect()} == {
+        "a": ("x y", True), "b": (None, False), "c": (None, False), "d": (None, False)}
