account_for_log_lines: parse the log lines once, not for each of three counts

Symptom: The query took 3429 JVM CPU seconds a GB on 320,400 log lines, nearly all of it for parsing them.
Evidence: Three stages read and parsed all lines (19, 19 and 15 CPU seconds): one for the counts of each file and two for the joins with the songs.
Fix: The columns that are counted are written once to the shared scratch folder, and the three counts read them there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 902 -> 396 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.30 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 4797 -> 1376 s, shuffle 8.03 -> 8.03 GB, spill 0.40 -> 0.40 GB, read 2.84 -> 1.91 GB, longest task 102 -> 42 s, peak JVM execution memory of a task 1577 -> 1577 MB; with hot keys, at 1 GB of input CPU 894 -> 341 s, shuffle 1.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.30 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -9,6 +9,7 @@ from playmart.operators.constraints import first_broken_rule
 from playmart.operators.joins import match_songs
 from playmart.plans.star import FACT_COLUMNS
 from playmart.schemas import PLAY_PAGE, SONGPLAYS
+from playmart.session import scratch_location
 
 
 def line_fates(parsed: dict[str, DataFrame]) -> DataFrame:
@@ -18,6 +19,9 @@ def line_fates(parsed: dict[str, DataFrame]) -> DataFrame:
     unmatched by any song, rejected because all its fact rows break a rule,
     repeated because earlier lines (by file, then number) give the same fact
     rows, or stored.
+
+    The lines are counted in three ways.  Parsing them costs far more than
+    that, so what is counted is stored once in the shared scratch folder.
     """
     songs = parsed["staging_songs"].where("reason is null").select("artist_name", "title", "song_id", "artist_id").distinct()
     line = F.struct("file_path", "line_no")
@@ -25,6 +29,9 @@ def line_fates(parsed: dict[str, DataFrame]) -> DataFrame:
         line.alias("line"), F.col("reason").isNotNull().alias("bad"), F.col("page").eqNullSafe(PLAY_PAGE).alias("play"),
         "artist", "song", epoch_ms_to_timestamp("ts").alias("start_time"), F.col("userId").alias("user_id"), "level",
         F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"))
+    path = scratch_location(lines.sparkSession, "log_line_fates")
+    lines.write.parquet(path)
+    lines = lines.sparkSession.read.schema(lines.schema).parquet(path)
     plays = lines.where("play and not bad")
     facts = match_songs(plays, songs).withColumn("songplay_id", F.lit(0)).withColumn("ok", first_broken_rule(SONGPLAYS).isNull())
 

@@ -4,6 +4,7 @@ from itertools import combinations
 
 from playmart.operators.windows import latest_so_far
 from playmart.plans import accounting, etl, listening
+from tests.helpers import explained
 from tests.test_growing import sources
 
 
@@ -46,3 +47,13 @@ def test_every_line_has_one_fate(spark):
     found = {r["file_path"]: tuple(r[1:]) for r in accounting.line_fates(etl.parsed_sources(sources(spark, 3))).collect()}
     assert found == {"d0/late.json": (3, 0, 1, 1, 0, 0, 1), "d1/a.json": (3, 1, 0, 0, 0, 0, 2), "d1/b.json": (1, 0, 0, 0, 0, 0, 1),
                      "d2/a.json": (4, 0, 0, 0, 1, 1, 2)}
+
+
+def test_lines_are_parsed_once_to_find_their_fates(spark):
+    src = sources(spark, 3)
+    assert "userAgent" not in explained(accounting.line_fates(etl.parsed_sources(src)))  # a key of the raw lines only
+    src.log_lines = spark.createDataFrame([("x.json", 1, None), ("x.json", 1, None), (None, None, "{}")], src.log_lines.schema)
+    assert {tuple(r) for r in accounting.line_fates(etl.parsed_sources(src)).collect()} == {
+        ("x.json", 2, 2, 0, 0, 0, 0, 0), (None, 1, 0, 1, 0, 0, 0, 0)}
+    src.log_lines = src.log_lines.where("false")
+    assert accounting.line_fates(etl.parsed_sources(src)).count() == 0
